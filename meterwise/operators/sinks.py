@@ -110,7 +110,7 @@ class ProfileTable:
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], PROFILE)
-        return self.spark.read.parquet(self.path).select(*PROFILE_COLUMNS)
+        return self.spark.read.schema(PROFILE).parquet(self.path).select(*PROFILE_COLUMNS)
 
     def keys_between(self, lo: datetime, hi: datetime) -> DataFrame:
         """``(meter_id, ts)`` already stored with ``lo`` minus a minute <= ts <= ``hi``.
@@ -125,7 +125,7 @@ class ProfileTable:
         for year, month in billing_periods(lower, hi):
             cond = cond | ((F.col("period_year") == year) & (F.col("period_month") == month))
         return (
-            self.spark.read.parquet(self.path)
+            self.spark.read.schema(PROFILE).parquet(self.path)
             .where(cond & F.col("ts").between(ntz(lower), ntz(hi)))
             .select("meter_id", "ts")
         )
