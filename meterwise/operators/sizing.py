@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Largest row count a side may have to be broadcast to every executor.
 BROADCAST_ROWS = 2_000_000
 
+# Outcome of the size check per DataFrame, so repeated runs over the same
+# lookup count it once. The DataFrame is kept so its id stays unique.
+_CHECKED: dict[int, tuple[DataFrame, bool]] = {}
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows.
@@ -16,6 +20,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     left to a shuffled join, which adaptive execution can still turn into a
     broadcast once it has measured the real size.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    known = _CHECKED.get(id(df))
+    if known is None or known[0] is not df:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[id(df)] = (df, small)
+    else:
+        small = known[1]
+    return F.broadcast(df) if small else df

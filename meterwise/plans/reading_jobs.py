@@ -23,7 +23,7 @@ from meterwise.functions import (
     next_slot as next_slot_of,
     run_cutoff as cutoff_of,
 )
-from meterwise.operators import energy, quality
+from meterwise.operators import energy, patterns, quality
 from meterwise.operators.filters import (
     active_meters as active_rows,
     filter_meters as readings_of_meters,
@@ -229,3 +229,13 @@ def approx_voltage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_meters_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of meters reporting per day."""
     return energy.approx_distinct_meters_daily(_t(spark, folder).readings)
+
+
+def load_shape_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Meters grouped by the shape of their median daily load profile."""
+    return patterns.load_shape_clusters(_t(spark, folder).readings)
+
+
+def consumption_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each interval's imported energy scored against the meter's own pattern."""
+    return patterns.consumption_anomalies(_t(spark, folder).readings)
