@@ -189,12 +189,16 @@ def profile_as_text(rows: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
+# Codes keep their spaces: Spark's CSV writer trims fields unless told not to.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write profile rows as headed CSV files; nulls become empty fields."""
-    profile_as_text(rows).write.mode("error").option("header", True).csv(folder)
+    profile_as_text(rows).write.mode("error").options(**CSV_OPTIONS).csv(folder)
 
 
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back with every column as text."""
     schema = ", ".join(f"{c} STRING" for c in PROFILE_COLUMNS)
-    return spark.read.schema(schema).option("header", True).csv(folder)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder)
