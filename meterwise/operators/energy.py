@@ -60,3 +60,38 @@ def approx_distinct_meters_daily(readings: DataFrame, rsd: float = 0.01) -> Data
     return readings.groupBy(billing_day("ts").alias("day")).agg(
         F.approx_count_distinct("meter_id", rsd).alias("meters")
     )
+
+
+def voltage_unbalance_daily(readings: DataFrame) -> DataFrame:
+    """Daily three-phase voltage unbalance per meter.
+
+    For each interval with all three phase voltages (latest version of each
+    reading, non-null), unbalance is the largest deviation of a phase from the
+    mean of the three, as a percentage of that mean. Per meter and day:
+    intervals counted, mean and maximum unbalance (rounded to 6 decimals).
+    """
+    volts = dedupe_readings(readings).where(
+        (F.col("channel") == "v") & F.col("phase").isin(0, 1, 2) & F.col("value").isNotNull()
+    )
+    per_phase = [F.max(F.when(F.col("phase") == p, F.col("value").cast("double"))).alias(f"v{p}") for p in range(3)]
+    slots = volts.groupBy("meter_id", "ts").agg(*per_phase).where(
+        F.col("v0").isNotNull() & F.col("v1").isNotNull() & F.col("v2").isNotNull()
+    )
+    mean = (F.col("v0") + F.col("v1") + F.col("v2")) / 3
+    spread = F.greatest(F.abs(F.col("v0") - mean), F.abs(F.col("v1") - mean), F.abs(F.col("v2") - mean))
+    scored = slots.where(mean > 0).withColumn("unbalance", F.lit(100.0) * spread / mean)
+    return scored.groupBy("meter_id", billing_day("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.round(F.avg("unbalance"), 6).alias("mean_unbalance_pct"),
+        F.round(F.max("unbalance"), 6).alias("max_unbalance_pct"),
+    )
+
+
+def low_power_factor_intervals(readings: DataFrame, threshold: float = 0.85) -> DataFrame:
+    """Per meter and day: intervals whose all-phase power factor magnitude is below ``threshold``."""
+    pf = dedupe_readings(readings).where((F.col("channel") == "pf") & (F.col("phase") == 3) & F.col("value").isNotNull())
+    return pf.groupBy("meter_id", billing_day("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.count_if(F.abs(F.col("value")) < F.lit(threshold)).alias("low_pf_intervals"),
+        F.min("value").alias("min_pf"),
+    )

@@ -239,3 +239,13 @@ def load_shape_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def consumption_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Each interval's imported energy scored against the meter's own pattern."""
     return patterns.consumption_anomalies(_t(spark, folder).readings)
+
+
+def voltage_unbalance_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily three-phase voltage unbalance per meter."""
+    return energy.voltage_unbalance_daily(_t(spark, folder).readings)
+
+
+def low_power_factor_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter and day, intervals with an all-phase power factor below 0.85."""
+    return energy.low_power_factor_intervals(_t(spark, folder).readings)

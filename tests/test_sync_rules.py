@@ -194,3 +194,11 @@ def test_window_bounds_reach_the_parquet_scan(spark, tmp_path):
     plan = _plan(batch.rows)
     assert "GreaterThanOrEqual(ts,2024-01-01T09:30)" in plan
     assert "LessThanOrEqual(ts,2024-01-01T10:00)" in plan
+
+
+def test_input_order_does_not_matter(spark):
+    at = [T(2024, 1, 1, 9, 30), T(2024, 1, 1, 9, 45)]
+    data = full_slot(1, at[0]) + full_slot(1, at[1], value=2) + full_slot(2, at[1])
+    forward = rows_of(spark, data, meters=(1, 2))
+    backward = rows_of(spark, list(reversed(data)), meters=(1, 2))
+    assert {k: tuple(v) for k, v in forward.items()} == {k: tuple(v) for k, v in backward.items()}
