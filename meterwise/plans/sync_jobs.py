@@ -277,9 +277,13 @@ def catch_up_runs(
     store = _store(spark, t, "catch-up")
     codes = store.stage(_codes(t), "codes")
     meters = store.stage(work_list(t.subscriptions), "work-list")
+    # Checkpoints never fall and cut-offs only grow, so every run's window lies
+    # inside [first window start, last cut-off] of its meter: read that once.
+    reach = windows_for(meters, t.checkpoints, settings.at(last_now))
+    source = store.stage(extract(t.readings, reach), "readings-in-reach")
     now = first_now
     while now <= last_now:
-        run_sync(store, t.readings, meters, codes, settings.at(now))
+        run_sync(store, source, meters, codes, settings.at(now))
         now += settings.slot
     return store.profile.read()
 

@@ -51,10 +51,16 @@ class StreamSync:
         self.first_tick = first_tick
         self.last_tick = last_tick
         self.landed_path = f"{self.root}/landed"
+        self._done: datetime | None = None
+        self._done_known = False
 
     def last_done(self) -> datetime | None:
-        latest = self.progress.read()
-        return None if latest is None else latest.first()["tick"]
+        """The last tick run, read from the progress table once per process."""
+        if not self._done_known:
+            latest = self.progress.read()
+            self._done = None if latest is None else latest.first()["tick"]
+            self._done_known = True
+        return self._done
 
     def ticks_after(self, done: datetime | None, upto: datetime, inclusive: bool) -> list[datetime]:
         tick = self.first_tick
@@ -74,6 +80,7 @@ class StreamSync:
         visible = self.landed().where(F.col("received_at") <= ntz(tick))
         run_sync(self.store, visible, self.meters, self.codes, self.settings.at(tick))
         self.progress.write(self.spark.createDataFrame([(tick,)], "tick TIMESTAMP_NTZ"))
+        self._done, self._done_known = tick, True
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch, then run every tick it completes."""

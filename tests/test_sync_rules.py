@@ -5,7 +5,6 @@ import io
 from datetime import datetime as T
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterwise.operators.masterdata import account_backfill, master_codes
 from meterwise.operators.windows import plan_windows
