@@ -46,6 +46,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def committed_children(spark: SparkSession, base: str) -> list[str]:
+    """Names of the sub-folders of ``base`` whose write committed (``_SUCCESS``)."""
+    fs, p, jvm = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        status.getPath().getName()
+        for status in fs.listStatus(p)
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    )
+
+
+def child_folders(spark: SparkSession, base: str) -> list[str]:
+    fs, p, _ = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory())
+
+
 def committed_versions(spark: SparkSession, base: str) -> list[int]:
     """Numbers of the snapshot folders ``base/version=N`` whose write committed."""
     fs, p, jvm = _fs(spark, base)
@@ -78,8 +97,17 @@ class SnapshotTable:
         return self.spark.read.parquet(f"{self.base}/version={version}")
 
     def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next snapshot and return its version."""
-        version = (self.latest_version() or 0) + 1
+        """Write ``df`` as the next snapshot and return its version.
+
+        The number follows every existing folder, committed or left over from
+        a failed write, so no folder is ever reused or deleted.
+        """
+        numbers = [
+            int(m.group(1))
+            for m in (re.fullmatch(r"version=(\d+)", name) for name in child_folders(self.spark, self.base))
+            if m
+        ]
+        version = max(numbers, default=0) + 1
         df.write.mode("error").parquet(f"{self.base}/version={version}")
         return version
 
@@ -141,13 +169,14 @@ class ProfileTable:
         fresh = fresh.repartition(*PERIOD)
         self._write(fresh, "append")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table, every period, with ``rows``.
+    def rebuild(self, rows: DataFrame) -> None:
+        """Write the whole table, every period, from ``rows`` into a new location.
 
-        A full reload is large, so it is range-partitioned by period and time:
-        tasks stay balanced and each writes few files.
+        The target must not exist yet: readers switch to the rebuilt table, and
+        nothing is deleted. A full reload is large, so it is range-partitioned
+        by period and time: tasks stay balanced and each writes few files.
         """
-        self._write(rows.repartitionByRange(*PERIOD, "ts"), "overwrite")
+        self._write(rows.repartitionByRange(*PERIOD, "ts"), "error")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Files sorted by time, so later range reads skip row groups.

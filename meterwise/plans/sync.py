@@ -18,6 +18,7 @@ advances them, and adds no row twice.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,6 +123,7 @@ class SyncStore:
         self.snapshots = SnapshotTable(spark, f"{self.root}/checkpoints")
         self.initial_checkpoints = initial_checkpoints
         self._staged = 0
+        self._run = uuid.uuid4().hex[:8]
 
     def checkpoints(self) -> DataFrame:
         """The current checkpoints, pinned to the newest committed snapshot."""
@@ -135,8 +137,8 @@ class SyncStore:
         later step of the run reads it instead of recomputing.
         """
         self._staged += 1
-        path = f"{self.root}/staging/{label}-{self._staged:05d}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/staging/{label}-{self._run}-{self._staged:05d}"
+        df.write.mode("error").parquet(path)
         return self.spark.read.parquet(path)
 
 

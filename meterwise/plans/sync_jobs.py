@@ -252,15 +252,15 @@ def listed_meter_sync(spark: SparkSession, folder: str, settings: SyncSettings =
 def rebuild_profile(spark: SparkSession, folder: str, settings: SyncSettings = SAMPLE_RUN) -> DataFrame:
     """Reload the whole profile from all history, ignoring every checkpoint.
 
-    The table is replaced in every period and the checkpoints are rewritten
-    as the newest loaded time per meter.
+    The table is written anew in every period, and the checkpoints are
+    rewritten as the newest loaded time per meter.
     """
     t = MeterTables(spark, folder)
     no_checkpoints = t.checkpoints.where(F.lit(False))
     store = _store(spark, t, "rebuild", checkpoints=no_checkpoints)
     planned = sync_batch(t.readings, t.subscriptions, no_checkpoints, _codes(t), settings)
     batch = store.stage(planned.rows, "rebuild")
-    store.profile.replace(batch)
+    store.profile.rebuild(batch)
     store.snapshots.write(latest_ts_per_meter(batch))
     return store.profile.read()
 
@@ -291,15 +291,15 @@ def catch_up_runs(
 def sync_recovery_rerun(spark: SparkSession, folder: str, settings: SyncSettings = SAMPLE_RUN) -> DataFrame:
     """A run stopped after its append and before its checkpoints, then rerun to completion.
 
-    The stopped run loads every other meter of the work list; the rerun must
-    leave exactly what one clean run leaves.
+    The interrupted run has appended its whole batch; the rerun plans the same
+    windows again, adds no row twice and advances the checkpoints, leaving
+    exactly what one clean run leaves.
     """
     t = MeterTables(spark, folder)
     store = _store(spark, t, "recovery")
     codes = _codes(t)
     meters = work_list(t.subscriptions)
-    some = meters.where(F.xxhash64("meter_id") % 2 == 0)
-    run_sync(store, t.readings, some, codes, settings, save_checkpoints=False)
+    run_sync(store, t.readings, meters, codes, settings, save_checkpoints=False)
     run_sync(store, t.readings, meters, codes, settings)
     return store.profile.read()
 

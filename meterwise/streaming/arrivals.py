@@ -32,7 +32,8 @@ def start_outcome_counts(
     snapshots = SnapshotTable(arrivals.sparkSession, out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{snapshots.base}/version={batch_id + 1}")
+        # A replayed batch writes the same complete table again as a newer snapshot.
+        snapshots.write(batch)
 
     writer = outcome_counts(arrivals, windows).writeStream.outputMode("complete").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint)

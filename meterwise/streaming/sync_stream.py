@@ -1,7 +1,9 @@
 """The interval sync driven by readings arriving as a stream.
 
-Each micro-batch is first landed under ``landed/batch_id=N``; a replayed batch
-overwrites its own folder, so every batch lands exactly once. The sync then
+Each micro-batch is first landed under ``landed/batch_id=N/attempt=<id>``.
+A replayed batch whose landing already committed is skipped, and readers take
+one committed attempt per batch, so every batch lands exactly once and
+nothing is ever deleted. The sync then
 runs for every quarter-hour tick whose readings have all arrived: readings
 stream in arrival order, so once a reading received after a tick has landed,
 nothing more can arrive for it. A tick's run sees only readings received at
@@ -14,6 +16,7 @@ loaded are not loaded.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterwise.functions import ntz
-from meterwise.operators.sinks import SnapshotTable, path_exists
+from meterwise.operators.sinks import SnapshotTable, child_folders, committed_children
 from meterwise.plans.sync import SyncStore, run_sync
 from meterwise.schemas import READINGS
 from meterwise.settings import SyncSettings
@@ -71,10 +74,19 @@ class StreamSync:
             tick += self.settings.slot
         return found
 
+    def landed_paths(self) -> list[str]:
+        paths = []
+        for batch in child_folders(self.spark, self.landed_path):
+            attempts = committed_children(self.spark, f"{self.landed_path}/{batch}")
+            if attempts:
+                paths.append(f"{self.landed_path}/{batch}/{attempts[0]}")
+        return paths
+
     def landed(self) -> DataFrame:
-        if not path_exists(self.spark, self.landed_path):
+        paths = self.landed_paths()
+        if not paths:
             return self.spark.createDataFrame([], READINGS)
-        return self.spark.read.schema(READINGS).parquet(self.landed_path)
+        return self.spark.read.schema(READINGS).parquet(*paths)
 
     def run_tick(self, tick: datetime) -> None:
         visible = self.landed().where(F.col("received_at") <= ntz(tick))
@@ -84,9 +96,10 @@ class StreamSync:
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch, then run every tick it completes."""
-        batch.select(*READINGS.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.landed_path}/batch_id={batch_id}"
-        )
+        folder = f"{self.landed_path}/batch_id={batch_id}"
+        if not committed_children(self.spark, folder):
+            attempt = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
+            batch.select(*READINGS.fieldNames()).write.mode("error").parquet(attempt)
         newest = self.landed().agg(F.max("received_at")).first()[0]
         if newest is None:
             return
