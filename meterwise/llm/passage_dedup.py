@@ -28,7 +28,7 @@ LENGTH, ANCHOR = 100, 24
 #: Bytes that multikey quicksort looks at before blind tries take over, in words of 8.
 SHALLOW = 2
 #: Text in bytes whose passages one task sorts, about.
-GROUP = 8 << 20
+GROUP = 4 << 20
 
 
 def _classes(sorted_keys: np.ndarray) -> np.ndarray:
@@ -66,12 +66,8 @@ def deep_shallow_sort(text: np.ndarray, starts: np.ndarray, keys: np.ndarray, le
     open_ = np.flatnonzero(np.bincount(group)[group] > 1) if len(group) else group
     settled = np.zeros(len(order), bool)  # equal to a leaf
     while len(open_):
-        mine, leaf = strings[starts[order[open_]]], strings[starts[order[first[open_]]]]
-        differs = mine != leaf
-        depth = differs.argmax(1)
-        rows = np.arange(len(open_))
-        own, other = mine[rows, depth].astype(np.int64), leaf[rows, depth].astype(np.int64)
-        same = ~differs[rows, depth]
+        depth, own, other = _differences(strings, starts[order[open_]], starts[order[first[open_]]])
+        same = own == other
         # Smaller strings come first, those that differ sooner foremost; larger ones the other way round.
         branch = np.where(own < other, depth, 2 * length - depth) * 256 + own
         branch[same] = length * 256
@@ -86,6 +82,16 @@ def deep_shallow_sort(text: np.ndarray, starts: np.ndarray, keys: np.ndarray, le
     return order, first
 
 
+def _differences(strings: np.ndarray, mine: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where strings first differ from others, and both bytes there; equal bytes if they don't differ."""
+    out = np.zeros((3, len(mine)), np.int64)
+    for at in range(0, len(mine), 1 << 15):
+        a, b = strings[mine[at : at + (1 << 15)]], strings[leaves[at : at + (1 << 15)]]
+        depth, rows = (a != b).argmax(1), np.arange(len(a))
+        out[:, at : at + len(a)] = depth, a[rows, depth], b[rows, depth]
+    return tuple(out)
+
+
 def _earliest(order: np.ndarray, group: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For each string, whether an equal one stands earlier."""
     docs, places = docs[order], places[order]
@@ -129,7 +135,7 @@ def _filed(groups: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for row, data, offsets in text_blocks(batch.column(1), 8 << 20):
+            for row, data, offsets in text_blocks(batch.column(1), 4 << 20):
                 first, last, anchor, h = passages(data, offsets)
                 if not len(first):
                     continue
