@@ -91,11 +91,12 @@ def text_blocks(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, np.
     ends before it exceeds ``most`` bytes, so that arrays made from it stay
     small; a longer text is a run of its own. Null texts count as empty.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
+    if texts.null_count:
+        texts = pc.fill_null(texts, "")
     _, at, data = texts.buffers()
-    at = np.frombuffer(at, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, int)
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    at = np.frombuffer(at, kind)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, kind)
+    at = at.astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     row = 0
     while row < len(texts):
@@ -144,6 +145,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """``span_hashes`` of the ``size`` bytes from every place on where so many are left."""
+    sums, n = sums_before(data), len(data) - size + 1
+    return mixed((sums[size:] - sums[:n]) * powers(pow(_BASE, -1, 1 << 64), n)[:n])
+
+
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
 

@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm.common import documents, span_hashes, sums_before, text_blocks, written
+from meterwise.llm.common import documents, span_hashes, sums_before, text_blocks, window_hashes, written
 
 LENGTH, ANCHOR = 100, 24
 #: Bytes that multikey quicksort looks at before blind tries take over, in words of 8.
@@ -113,10 +113,9 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     if not inside.any():
         none = np.zeros(0, np.int64)
         return none, none, none, none.view(np.uint64)
-    at = np.arange(n - ANCHOR + 1)
-    hashes = span_hashes(sums_before(data), at, at + ANCHOR)
+    hashes = window_hashes(data, ANCHOR)
     # The smallest hash in reach of each start; its place in the lower half makes the first one win.
-    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     reach, done = LENGTH - ANCHOR + 1, 1
     while done < reach:
         step = min(done, reach - done)
@@ -133,9 +132,10 @@ def _filed(groups: int):
     """Sends every text's passages to the groups of their anchors, packed by the block."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=3)
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for row, data, offsets in text_blocks(batch.column(1), 4 << 20):
+            for row, data, offsets in text_blocks(batch.column(1)):
                 first, last, anchor, h = passages(data, offsets)
                 if not len(first):
                     continue
@@ -149,9 +149,10 @@ def _filed(groups: int):
                     ends = np.cumsum(sizes)
                     text = data[np.repeat(first[part] - ends + sizes, sizes) + np.arange(ends[-1])]
                     columns = (ids[row + doc[part]], first[part] - offsets[doc[part]])
-                    small = np.stack([sizes, anchor[part] - first[part]]).astype(np.int16)
-                    blob = b"".join([np.int64(len(part)).tobytes(), *(c.tobytes() for c in columns), small.tobytes(), text.tobytes()])
-                    blobs.append(np.int64(len(blob)).tobytes() + pa.compress(blob, "zstd", asbytes=True))
+                    small = np.stack([sizes - LENGTH, anchor[part] - first[part]]).astype(np.uint8)
+                    arrays = [np.int64(len(part)), *columns, small, text]
+                    blob = b"".join([x.tobytes() for x in arrays])
+                    blobs.append(np.int64(len(blob)).tobytes() + codec.compress(blob, asbytes=True))
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(blobs, pa.binary())], ["group", "blob"])
 
     return send
@@ -167,16 +168,16 @@ def _opened(blobs: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
         n = int(np.frombuffer(data, np.int64, 1)[0])
         columns[0].append(np.frombuffer(data, np.int64, n, 8))
         columns[1].append(np.frombuffer(data, np.int64, n, 8 + 8 * n))
-        columns[2].append(np.frombuffer(data, np.int16, n, 8 + 16 * n))
-        columns[3].append(np.frombuffer(data, np.int16, n, 8 + 18 * n))
-        columns[4].append(np.frombuffer(data, np.uint8, -1, 8 + 20 * n))
+        columns[2].append(np.frombuffer(data, np.uint8, n, 8 + 16 * n))
+        columns[3].append(np.frombuffer(data, np.uint8, n, 8 + 17 * n))
+        columns[4].append(np.frombuffer(data, np.uint8, -1, 8 + 18 * n))
     return tuple(np.concatenate(c) for c in columns)
 
 
 def _repeats(part: pa.Table) -> pa.Table:
     """The ranges of a group's documents that equal strings cover which start earlier."""
     docs, places, sizes, anchors, text = _opened(part["blob"])
-    sizes = sizes.astype(np.int64)
+    sizes, anchors = sizes.astype(np.int64) + LENGTH, anchors.astype(np.int64)
     starts = np.cumsum(sizes) - sizes
     at = starts + anchors
     h = span_hashes(sums_before(text), at, at + ANCHOR)
