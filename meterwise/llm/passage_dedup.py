@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm.common import documents, span_hashes, sums_before, text_blocks, window_hashes, written
+from meterwise.llm.common import documents, text_blocks, window_hashes, written
 
 LENGTH, ANCHOR = 100, 24
 #: Bytes that multikey quicksort looks at before blind tries take over, in words of 8.
@@ -179,9 +179,8 @@ def _repeats(part: pa.Table) -> pa.Table:
     docs, places, sizes, anchors, text = _opened(part["blob"])
     sizes, anchors = sizes.astype(np.int64) + LENGTH, anchors.astype(np.int64)
     starts = np.cumsum(sizes) - sizes
-    at = starts + anchors
-    h = span_hashes(sums_before(text), at, at + ANCHOR)
-    _, anchor, count = np.unique(h, return_inverse=True, return_counts=True)
+    found = np.ascontiguousarray(sliding_window_view(text, ANCHOR)[starts + anchors]).view(f"V{ANCHOR}").ravel()
+    _, anchor, count = np.unique(found, return_inverse=True, return_counts=True)
     met = np.flatnonzero(count[anchor] > 1)
     docs, places, sizes, starts, anchor, anchors = (x[met] for x in (docs, places, sizes, starts, anchor, anchors))
     # Whole passages first. Equal first and last strings and sizes make them equal, as both overlap.
