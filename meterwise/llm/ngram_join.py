@@ -7,8 +7,8 @@ of its candidates: with every member more, pairs must share one more before they
 are verified. The estimate comes from a table of hashed counts over all documents.
 
 Groups need no list of all pairs. Documents that share a member are first
-compared with one of them, which joins most copies at once; only documents
-that are still apart afterwards are paired with each other.
+compared with a few of them, which joins most copies at once; only documents
+that are still apart when few pairs are left are paired with each other.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ PERCENT = 75
 MATCHES = 4
 #: Hashed counters, and how many of them are added up together.
 SLOTS, CHUNK = 1 << 20, 1 << 12
-#: Rounds in which documents are compared with one of those that share a member.
-STARS = 2
+#: Documents per member that all others are compared with in a round, and most such rounds.
+HUBS, ROUNDS = 4, 6
 _FACTORS = mixed(np.arange(1, WORDS + 2, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -90,11 +90,14 @@ def _counts(summaries: DataFrame) -> np.ndarray:
 def prefix(members: np.ndarray, counts: np.ndarray, usual: float) -> tuple[np.ndarray, int]:
     """The members by which a set is found, and how many of them a similar set must share.
 
-    Members are ordered by how far their count exceeds the usual one, in powers
-    of two, then by hash.
+    Members are ordered by how far their count exceeds the usual one, in powers of
+    two, then by hash. Counts stray by about the root of the usual one, so what is
+    taken for rare is in no more documents than some multiple of that root, and
+    pairs of them grow in proportion to the input.
     """
     often = counts[members >> np.uint64(44)]
-    order = np.argsort(np.frexp(often / (2 * usual))[1].clip(0), kind="stable")
+    excess = np.maximum(often - usual, 0) / (4 * np.sqrt(usual))
+    order = np.argsort(np.frexp(excess)[1].clip(0), kind="stable")
     least = -(-len(members) * PERCENT // 100)  # what any similar set shares with this one
     first = len(members) - least
     most = min(MATCHES, least)
@@ -105,26 +108,31 @@ def prefix(members: np.ndarray, counts: np.ndarray, usual: float) -> tuple[np.nd
 
 
 def _members(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """One row per member of each document's prefix: ``member, doc_id, n, need``."""
-    usual = max(1.0, float(counts.mean()))
+    """One row per member of each document's prefix: ``member, doc_id, n, need, place``."""
+    usual = max(1.0, float(np.median(counts)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column(0).to_numpy(), ([], [], [], [])
+            found, sizes, rows, needs, lengths = [], [], [], [], []
             for i, members in enumerate(shingle_sets(batch.column(1))):
                 if len(members):
                     first, need = prefix(members, counts, usual)
-                    for column, value in zip(found, (first, len(first), len(members), need), strict=True):
+                    for column, value in zip(
+                        (found, sizes, rows, needs, lengths), (first, len(members), i, need, len(first)), strict=True
+                    ):
                         column.append(value)
-                    found[1][-1] = np.full(len(first), ids[i])
-                    found[2][-1] = np.full(len(first), len(members), np.int32)
-                    found[3][-1] = np.full(len(first), need, np.int32)
-            if found[0]:
-                arrays = [pa.array(np.concatenate(column)) for column in found]
-                arrays[0] = arrays[0].view(pa.int64())
-                yield pa.RecordBatch.from_arrays(arrays, ["member", "doc_id", "n", "need"])
+            if found:
+                ends = np.cumsum(lengths)
+                place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
+                arrays = [
+                    pa.array(np.concatenate(found).view(np.int64)),
+                    pa.array(np.repeat(batch.column(0).to_numpy()[rows], lengths)),
+                    *(pa.array(np.repeat(x, lengths).astype(np.int32)) for x in (sizes, needs)),
+                    pa.array(place.astype(np.int32)),
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, ["member", "doc_id", "n", "need", "place"])
 
-    return docs.mapInArrow(find, "member long, doc_id long, n int, need int")
+    return docs.mapInArrow(find, "member long, doc_id long, n int, need int, place int")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -140,7 +148,6 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs ``x, y`` whose sets are similar; only their documents are read again."""
-    pairs = written(pairs, "pairs")
     ids = written(pairs.select("x").union(pairs.select("y")).distinct().withColumnRenamed("x", "doc_id"), "paired")
     sets = written(_sets(docs.join(ids, "doc_id", "left_semi")), "sets")
     left = sets.select(F.col("doc_id").alias("x"), F.col("members").alias("xs"))
@@ -152,13 +159,19 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
-    """Pairs of rows ``one, two`` for the same member: the documents that share enough of them."""
+    """Pairs of rows ``one, two`` for the same member: the documents that share enough of them.
+
+    Before the first members that two similar sets share, each has only members
+    that the other lacks, and few of those: later ones needn't be looked at.
+    """
     n, m = F.col("one.n"), F.col("two.n")
+    need = F.least("one.need", "two.need")
+    both = F.ceil((n + m) * PERCENT / (100 + PERCENT))  # what similar sets of these sizes share
     return (
         pairs.where("one.group != two.group")
-        .where(PERCENT * F.greatest(n, m) <= 100 * F.least(n, m))
+        .where(F.least(n - F.col("one.place"), m - F.col("two.place")) > both - need)
         .groupBy(F.least("one.doc_id", "two.doc_id").alias("x"), F.greatest("one.doc_id", "two.doc_id").alias("y"))
-        .agg(F.count("*").alias("same"), F.min(F.least("one.need", "two.need")).alias("need"))
+        .agg(F.count("*").alias("same"), F.min(need).alias("need"))
         .where("same >= need")
         .select("x", "y")
     )
@@ -191,24 +204,43 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = members.groupBy("member").agg(F.count("*").alias("docs")).where("docs > 1").select("member")
     alone = copies.where("doc_id = first").select("doc_id").distinct()
     found = written(members.join(shared, "member").join(alone, "doc_id", "left_semi"), "shared-members")
-    near = None
-    for turn in range(STARS + 1):
+    most = found.count()
+    near, poor = None, False
+    for turn in range(ROUNDS + 1):
         rows = found.withColumn("group", F.col("doc_id"))
         if near is not None:
             groups = components(near).withColumnRenamed("id", "doc_id")
             rows = found.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
-        row = F.struct("doc_id", "n", "need", "group")
+        row = F.struct("doc_id", "n", "need", "place", "group")
+        # What is left: members whose documents are in more than one group.
+        hubs = [F.min_by(row, F.xxhash64("doc_id", F.lit(turn * HUBS + k))) for k in range(HUBS)]
+        apart = written(
+            rows.groupBy("member")
+            .agg(
+                F.count("*").alias("docs"),
+                F.min("group").alias("low"),
+                F.max("group").alias("high"),
+                F.array(*hubs).alias("hubs"),
+            )
+            .where("low != high")
+            .select("member", "docs", F.array_distinct("hubs").alias("hubs")),
+            "apart",
+        )
         one = rows.select("member", row.alias("one"))
-        if turn < STARS:
-            # One document per member, the same for many members, meets all others.
-            hubs = rows.groupBy("member").agg(F.min_by(row, F.xxhash64("doc_id", F.lit(turn))).alias("two"))
-            pairs = one.join(hubs, "member")
-        else:
-            apart = rows.groupBy("member").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-            one = one.join(apart.where("low != high").select("member"), "member", "left_semi")
+        left = apart.agg(F.sum(F.col("docs") * (F.col("docs") - 1) / 2)).first()[0] or 0
+        done = turn == ROUNDS or left <= most or poor
+        if done:
+            one = one.join(apart.select("member"), "member", "left_semi")
             pairs = one.join(one.withColumnRenamed("one", "two"), "member").where("one.doc_id < two.doc_id")
-        new = _similar(_candidates(pairs), known)
+        else:
+            # The same few documents stand for many members, and meet all others there.
+            pairs = one.join(apart, "member").select("member", "one", F.explode("hubs").alias("two"))
+        tried = written(_candidates(pairs), "pairs")
+        new = _similar(tried, known)
         near = new if near is None else near.union(new)
+        if done:
+            break
+        poor = 20 * new.count() < tried.count()  # what is still apart mostly belongs apart
     links = copies.where("doc_id != first").select(F.col("doc_id").alias("x"), F.col("first").alias("y"))
     groups = components(links.union(near)).withColumnRenamed("id", "doc_id")
     return sizes.join(groups, "doc_id", "left").select(
