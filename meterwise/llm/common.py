@@ -84,7 +84,14 @@ def components(links: DataFrame, rounds: int = 60) -> DataFrame:
     return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component")).union(roots)
 
 
-def text_blocks(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made from a batch stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def text_blocks(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """A text column's UTF-8 bytes in runs of whole rows.
 
     Yields the first row's index, the bytes and the rows' offsets in them. A run
@@ -125,7 +132,7 @@ _POWERS: dict[int, np.ndarray] = {}
 def powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n, modulo 2**64; kept for the next call."""
     if base not in _POWERS or len(_POWERS[base]) <= n:
-        out = np.full(max(n, 1 << 21) + 1, base, np.uint64)
+        out = np.full(max(n, 1 << 20) + 1, base, np.uint64)
         out[0] = 1
         _POWERS[base] = np.multiply.accumulate(out)
     return _POWERS[base]

@@ -20,7 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm.common import components, documents, mixed, span_hashes, sums_before, text_blocks, words, written
+from meterwise.llm.common import (
+    components,
+    documents,
+    few_rows,
+    mixed,
+    span_hashes,
+    sums_before,
+    text_blocks,
+    words,
+    written,
+)
 
 WORDS = 5
 #: Two sets are similar if 100 times their intersection is at least this times their union.
@@ -59,7 +69,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set size and a hash of the set; at the end, the task's hashed counts."""
     counts = np.zeros(SLOTS, np.int64)
     names = ["doc_id", "n", "a", "b", "chunk", "counts"]
-    for batch in batches:
+    for batch in few_rows(batches):
         rows = np.zeros((3, batch.num_rows), np.int64)
         for i, members in enumerate(shingle_sets(batch.column(1))):
             np.add.at(counts, members >> np.uint64(44), 1)
@@ -112,7 +122,7 @@ def _members(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     usual = max(1.0, float(np.median(counts)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             found, sizes, rows, needs, lengths = [], [], [], [], []
             for i, members in enumerate(shingle_sets(batch.column(1))):
                 if len(members):
@@ -139,7 +149,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     """Whole sets: ``doc_id, members``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = [members.view(np.int64) for members in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "members"])
 

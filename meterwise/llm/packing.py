@@ -16,6 +16,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -92,6 +93,12 @@ class WordEncoder:
             words[word] = b"".join([parts[p] for p in found]) if len(found) != 1 else parts[found[0]]
 
 
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for each tokenizer and process, as it learns from every task."""
+    return WordEncoder(path)
+
+
 class Memory:
     """Encoded strings: those used lately, and an older half that is dropped when the first is full."""
 
@@ -104,10 +111,9 @@ class Memory:
         new = wanted.difference(self.recent)
         if len(self.recent) + len(new) > REMEMBERED:
             self.recent, self.older, new = {}, self.recent, wanted
-        known = new.intersection(self.older)
-        for x in known:
-            self.recent[x] = self.older[x]
-        return new - known
+        known = {x: self.older[x] for x in new if x in self.older}
+        self.recent.update(known)
+        return new.difference(known)
 
 
 def _packed(encoded: Encoding) -> bytes:
@@ -135,7 +141,7 @@ def token_pieces(text: Column, tokenizer: str, capacity: int = CAPACITY, with_id
 
     @F.arrow_udf(f"array<struct<{kind}>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         last = np.array([END], "<u4").tobytes()
         for texts in batches:
             ends, columns, ids = [0], ([], [], [], []), []
