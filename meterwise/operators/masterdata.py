@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.operators.filters import missing_accounts
-from meterwise.operators.sizing import broadcast_if_small
+from meterwise.operators.sizing import sized
 
 
 def meter_customer(meter_points: DataFrame, customers: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def enrich_profile(rows: DataFrame, codes: DataFrame) -> DataFrame:
     A left join on the current master data: unknown meters keep their rows
     with null codes.
     """
-    side = broadcast_if_small(codes.select("meter_id", "device_no", F.col("customer_code").alias("contract_account")))
+    side = sized(codes.select("meter_id", "device_no", F.col("customer_code").alias("contract_account")))
     return rows.join(side, "meter_id", "left")
 
 
@@ -91,7 +91,7 @@ def set_accounts(subscriptions: DataFrame, updates: DataFrame) -> DataFrame:
     ``updates`` has ``meter_id`` and ``code``; a null code overwrites too. Rows
     of other meters, and rows with a null meter id, are unchanged.
     """
-    side = broadcast_if_small(updates.select("meter_id", "code").withColumn("hit", F.lit(True)))
+    side = sized(updates.select("meter_id", "code").withColumn("hit", F.lit(True)))
     return subscriptions.join(side, "meter_id", "left").select(
         "meter_id",
         F.when(F.col("hit"), F.col("code")).otherwise(F.col("contract_account")).alias("contract_account"),

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.operators.quality import dedupe_readings
+from meterwise.operators.sizing import sized
 
 SLOTS_PER_DAY = 96
 
 
 def _slot_of_day(ts: str = "ts"):
-    return F.hour(ts) * 4 + F.floor(F.minute(ts) / 15)
+    """The slot of day that an interval covers; ``ts`` is its end."""
+    inside = F.col(ts) - F.expr("INTERVAL 1 SECOND")
+    return F.hour(inside) * 4 + F.floor(F.minute(inside) / 15)
 
 
 def energy_by_slot(readings: DataFrame) -> DataFrame:
@@ -51,18 +54,23 @@ def load_shape_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> DataF
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    shape = daily_shape(readings)
-    wide = shape.groupBy("meter_id").pivot("slot", list(range(SLOTS_PER_DAY))).agg(F.first("share"))
+    shape = sized(daily_shape(readings))
+    # A slot never reported says nothing about a meter: it gets the share that meters have there on
+    # average, and the meter's own shares make up the rest.
+    usual = shape.groupBy("slot").agg(F.avg("share").alias("usual"))
+    usual = usual.withColumn("usual", F.col("usual") / F.sum("usual").over(Window.partitionBy()))
+    covered = F.sum("usual").over(Window.partitionBy("meter_id"))
+    filled = shape.join(usual, "slot").withColumn("share", F.col("share") * covered)
+    wide = filled.groupBy("meter_id").pivot("slot", list(range(SLOTS_PER_DAY))).agg(F.first("share"))
     slot_cols = [str(s) for s in range(SLOTS_PER_DAY)]
-    wide = wide.fillna(0.0, subset=slot_cols)
-    features = VectorAssembler(inputCols=slot_cols, outputCol="features").transform(wide)
-    meters = features.count()
-    clusters = min(k, max(meters, 1))
-    if meters >= 2:
-        model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-        labelled = model.transform(features).select("meter_id", "cluster")
-    else:
+    wide = wide.fillna({str(r["slot"]): r["usual"] or 0.0 for r in usual.collect()}).fillna(0.0, subset=slot_cols)
+    features = sized(wide)
+    if features.isEmpty():
         labelled = features.select("meter_id", F.lit(0).alias("cluster"))
+    else:
+        assembled = VectorAssembler(inputCols=slot_cols, outputCol="features").transform(features)
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
+        labelled = model.transform(assembled).select("meter_id", "cluster")
     summary = shape.groupBy("meter_id").agg(
         F.max_by("slot", F.struct("share", -F.col("slot"))).alias("peak_slot"),
         F.sum(F.when(F.col("slot") < 24, F.col("share")).otherwise(0.0)).alias("night_share"),
@@ -76,21 +84,19 @@ def load_shape_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> DataF
 def consumption_anomalies(readings: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Score each interval's imported energy against the meter's own slot-of-day pattern.
 
-    The baseline of a meter and slot of day is the median of its values, the
-    spread their median absolute deviation (MAD). ``score`` is the modified
-    z-score 0.6745 * (value - median) / MAD; ``anomaly`` marks |score| above
-    ``threshold``. With a zero spread any departure from the median counts.
+    ``expected`` is the median of the meter's values in that slot of day. The
+    spread is the median absolute deviation (MAD) over all of the meter's slots:
+    a slot has too few values to tell its level and its spread. ``score`` is the
+    modified z-score 0.6745 * (value - expected) / MAD, and ``anomaly`` marks
+    |score| above ``threshold``. With a zero spread any departure counts.
     """
     energy = energy_by_slot(readings)
-    baseline = energy.groupBy("meter_id", "slot").agg(F.percentile_approx("kwh", 0.5, 1000).alias("expected"))
-    with_base = energy.join(baseline, ["meter_id", "slot"])
-    spread = with_base.groupBy("meter_id", "slot").agg(
-        F.percentile_approx(F.abs(F.col("kwh") - F.col("expected")), 0.5, 1000).alias("mad")
-    )
-    scored = with_base.join(spread, ["meter_id", "slot"])
+    expected = F.median("kwh").over(Window.partitionBy("meter_id", "slot"))
     deviation = F.col("kwh") - F.col("expected")
-    score = F.when(F.col("mad") > 0, F.lit(0.6745) * deviation / F.col("mad")).otherwise(
-        F.when(deviation == 0, F.lit(0.0)).otherwise(F.signum(deviation) * F.lit(float("inf")))
+    scored = energy.withColumn("expected", expected).withColumn("deviation", deviation)
+    scored = scored.withColumn("mad", F.median(F.abs("deviation")).over(Window.partitionBy("meter_id")))
+    score = F.when(F.col("mad") > 0, F.lit(0.6745) * F.col("deviation") / F.col("mad")).otherwise(
+        F.when(F.col("deviation") == 0, F.lit(0.0)).otherwise(F.signum("deviation") * F.lit(float("inf")))
     )
     return scored.select(
         "meter_id",

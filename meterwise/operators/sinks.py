@@ -126,14 +126,25 @@ def route_by_month(rows: DataFrame) -> DataFrame:
 
 
 class ProfileTable:
-    """The wide profile table, partitioned by billing year and month."""
+    """The wide profile table, partitioned by billing year and month.
+
+    Rows live in ``version=N`` folders: appends add to the newest complete one,
+    and a rebuild writes the next, which readers see once it is complete.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.base = path.rstrip("/")
+
+    @property
+    def path(self) -> str:
+        """The folder of the current version; version 0 is filled by appends alone."""
+        versions = committed_versions(self.spark, self.base)
+        return f"{self.base}/version={versions[-1] if versions else 0}"
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path) and path_exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether there are stored rows, also those of an append that was stopped while it committed."""
+        return any(name.startswith(PERIOD[0]) for name in child_folders(self.spark, self.path))
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -165,22 +176,23 @@ class ProfileTable:
         only stored keys in that range can collide with it.
         """
         fresh = batch.join(self.keys_between(lo, hi), ["meter_id", "ts"], "left_anti")
-        # A run's batch is small: one file per period it touches.
-        fresh = fresh.repartition(*PERIOD)
-        self._write(fresh, "append")
+        # Few files per period; adaptive execution splits a period that is large.
+        self._write(fresh.hint("rebalance", *map(F.col, PERIOD)), "append", self.path)
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Write the whole table, every period, from ``rows`` into a new location.
+        """Replace the whole table, every period, by ``rows``.
 
-        The target must not exist yet: readers switch to the rebuilt table, and
-        nothing is deleted. A full reload is large, so it is range-partitioned
-        by period and time: tasks stay balanced and each writes few files.
+        The rows go to a new version, which readers switch to when it is complete;
+        nothing is deleted. A full reload is large, so it is range-partitioned by
+        period, time and meter: tasks stay balanced and each writes few files.
         """
-        self._write(rows.repartitionByRange(*PERIOD, "ts"), "error")
+        numbers = [int(n.partition("=")[2]) for n in child_folders(self.spark, self.base) if re.fullmatch(r"version=\d+", n)]
+        path = f"{self.base}/version={max(numbers, default=0) + 1}"
+        self._write(rows.repartitionByRange(*PERIOD, "ts", "meter_id"), "error", path)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        # Files sorted by time, so later range reads skip row groups.
-        rows.sortWithinPartitions("ts", "meter_id").write.mode(mode).partitionBy(*PERIOD).parquet(self.path)
+    def _write(self, rows: DataFrame, mode: str, path: str) -> None:
+        # Files sorted by time within their period, so later range reads skip row groups.
+        rows.sortWithinPartitions(*PERIOD, "ts", "meter_id").write.mode(mode).partitionBy(*PERIOD).parquet(path)
 
 
 def latest_per_meter(rows: DataFrame) -> DataFrame:

@@ -1,29 +1,18 @@
-"""Size-checked broadcast of small join sides."""
+"""Join sides of known size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every executor.
-BROADCAST_ROWS = 2_000_000
+from meterwise.session import new_run_folder
 
-# Outcome of the size check per DataFrame, so repeated runs over the same
-# lookup count it once. The DataFrame is kept so its id stays unique.
-_CHECKED: dict[int, tuple[DataFrame, bool]] = {}
 
+def sized(df: DataFrame) -> DataFrame:
+    """Write a lookup once and read it back, so that its size in bytes is known.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the side is
-    left to a shuffled join, which adaptive execution can still turn into a
-    broadcast once it has measured the real size.
+    Spark then broadcasts it if it is below the session's threshold and shuffles
+    otherwise; an estimate through several joins would be far too high.
     """
-    known = _CHECKED.get(id(df))
-    if known is None or known[0] is not df:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[id(df)] = (df, small)
-    else:
-        small = known[1]
-    return F.broadcast(df) if small else df
+    path = new_run_folder(df.sparkSession, "lookup")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterwise.functions import cut_to_minute, next_slot, ntz
 from meterwise.operators.filters import work_list
-from meterwise.operators.sizing import BROADCAST_ROWS, broadcast_if_small
+from meterwise.operators.sizing import sized
 from meterwise.settings import SyncSettings
 
 
@@ -84,16 +84,14 @@ def windowed_extract(readings: DataFrame, windows: DataFrame, stats: WindowStats
 
     The per-meter bounds come from a join and cannot reach the scan, so the
     earliest ``lo`` and the latest ``hi`` are pushed into the readings scan as
-    literals. The window table has one row per meter; it is broadcast when its
-    counted size allows, otherwise the join shuffles on the meter id.
+    literals. The window table has one row per meter and is written first, so
+    Spark broadcasts it or shuffles on the meter id by its size in bytes.
     """
     stats = stats or window_stats(windows)
     if stats.count == 0:
         return readings.where(F.lit(False))
     scan = readings.where(F.col("ts").between(ntz(stats.lo), ntz(stats.hi)))
-    side = windows.where(F.col("lo") <= F.col("hi")).select("meter_id", "lo", "hi")
-    if stats.count <= BROADCAST_ROWS:
-        side = F.broadcast(side)
+    side = sized(windows.where(F.col("lo") <= F.col("hi")).select("meter_id", "lo", "hi"))
     joined = scan.join(side, "meter_id", "inner").where(F.col("ts").between(F.col("lo"), F.col("hi")))
     return joined.select(*readings.columns)
 
@@ -104,7 +102,7 @@ def classify_arrivals(readings: DataFrame, windows: DataFrame) -> DataFrame:
     late: below the window (at or before the checkpoint, never to be read);
     due: inside it; deferred: after the cut-off, for a later run.
     """
-    side = broadcast_if_small(windows.select("meter_id", "lo", "hi"))
+    side = sized(windows.select("meter_id", "lo", "hi"))
     return readings.join(side, "meter_id", "inner").select(
         "meter_id",
         "ts",

@@ -40,21 +40,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Paths whose stored schema was already checked in this process.
-_CHECKED: set[str] = set()
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table, validate its schema and return the declared columns.
 
-    The stored schema is checked once per path and process; later reads pass
-    the declared schema and skip the footer inspection.
+    The stored schema is checked on every call, as a source can change between runs.
     """
     declared = TABLES[name]
     path = table_path(folder, name)
-    if path not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, declared, name)
-        _CHECKED.add(path)
+    check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -42,7 +42,7 @@ class StreamSync:
         initial_checkpoints: DataFrame,
         settings: SyncSettings,
         first_tick: datetime,
-        last_tick: datetime,
+        last_tick: datetime | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -66,11 +66,11 @@ class StreamSync:
         return self._done
 
     def ticks_after(self, done: datetime | None, upto: datetime, inclusive: bool) -> list[datetime]:
-        tick = self.first_tick
+        """Ticks after ``done`` that are due by ``upto``; a last tick, if set, ends them."""
+        tick = self.first_tick if done is None else done + self.settings.slot
         found = []
-        while tick <= self.last_tick:
-            if (done is None or tick > done) and (tick <= upto if inclusive else tick < upto):
-                found.append(tick)
+        while (tick <= upto if inclusive else tick < upto) and (self.last_tick is None or tick <= self.last_tick):
+            found.append(tick)
             tick += self.settings.slot
         return found
 
@@ -106,9 +106,12 @@ class StreamSync:
         for tick in self.ticks_after(self.last_done(), newest, inclusive=False):
             self.run_tick(tick)
 
-    def finish(self) -> None:
-        """Run the ticks left once the source is known to be complete."""
-        for tick in self.ticks_after(self.last_done(), self.last_tick, inclusive=True):
+    def finish(self, upto: datetime | None = None) -> None:
+        """Run the ticks left up to a time, by default the last tick, once the source is complete."""
+        upto = upto or self.last_tick
+        if upto is None:
+            raise ValueError("a stream without a last tick needs a time to finish at")
+        for tick in self.ticks_after(self.last_done(), upto, inclusive=True):
             self.run_tick(tick)
 
     def start(self, arrivals: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -14,6 +13,4 @@ def data_dir(name: str) -> str:
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app="meterwise-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meterwise-tests-"))
     yield session

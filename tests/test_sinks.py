@@ -60,3 +60,24 @@ def test_snapshots_read_the_newest_committed_version(spark, tmp_path):
     (tmp_path / "cps" / "version=3").mkdir()
     assert v2 == 2 and snaps.latest_version() == 2
     assert snaps.read().first()["last_ts"] == datetime(2024, 1, 2)
+
+
+def test_an_append_stopped_while_committing_is_not_written_again(spark, tmp_path):
+    table = ProfileTable(spark, str(tmp_path / "profile"))
+    at = [datetime(2024, 1, 1, 0, 15), datetime(2024, 1, 1, 0, 30)]
+    rows = [(m, "D", "A", ts, Decimal("1")) for m in (1, 2) for ts in at]
+    table.append(profile_rows(spark, rows[:2]), at[0], at[1])
+    # Without the marker the folder looks as if the job had stopped after moving meter 1's files.
+    (tmp_path / "profile" / "version=0" / "_SUCCESS").rename(tmp_path / "unfinished")
+    table.append(profile_rows(spark, rows), at[0], at[1])
+    assert sorted((r["meter_id"], r["ts"]) for r in table.read().collect()) == [r[::3][:2] for r in rows]
+
+
+def test_rebuild_replaces_a_filled_table_and_appends_continue_in_it(spark, tmp_path):
+    table = ProfileTable(spark, str(tmp_path / "profile"))
+    old, new, more = (datetime(2024, 1, d, 0, 15) for d in (1, 2, 3))
+    table.append(profile_rows(spark, [(1, "D", "A", old, Decimal("1"))]), old, old)
+    table.rebuild(profile_rows(spark, [(1, "D", "A", new, Decimal("2"))]))
+    assert [r["ts"] for r in table.read().collect()] == [new]
+    table.append(profile_rows(spark, [(1, "D", "A", more, Decimal("3"))]), more, more)
+    assert sorted(r["ts"] for r in table.read().collect()) == [new, more]
