@@ -16,7 +16,6 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -37,7 +36,7 @@ FINE, FINE_SHARE = 32, 8
 GROUP = 128
 END = 1
 #: Encoded words that a task remembers at most.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 
 class WordEncoder:
@@ -82,7 +81,8 @@ class WordEncoder:
             # Special tokens, rare spaces, loose accents and a sigma that ends a word need the full tokenizer.
             plain = word.isascii() or ("Σ" not in word and is_normalized("NFC", word))
             if plain and word.isprintable() and "<|" not in word:
-                simple[word] = self.pattern.findall(word.lower())
+                low = word.lower()
+                simple[word] = [low] if low.isalpha() else self.pattern.findall(low)
             else:
                 words[word] = _packed(self.whole.encode(word, add_special_tokens=False))
         fresh = list(self.parts.missing({p for found in simple.values() for p in found}))
@@ -93,12 +93,6 @@ class WordEncoder:
             words[word] = b"".join([parts[p] for p in found]) if len(found) != 1 else parts[found[0]]
 
 
-@cache
-def _encoder(path: str) -> WordEncoder:
-    """One encoder for each tokenizer and process, as it learns from every task."""
-    return WordEncoder(path)
-
-
 class Memory:
     """Encoded strings: those used lately, and an older half that is dropped when the first is full."""
 
@@ -141,7 +135,7 @@ def token_pieces(text: Column, tokenizer: str, capacity: int = CAPACITY, with_id
 
     @F.arrow_udf(f"array<struct<{kind}>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(tokenizer)
+        encoder = WordEncoder(tokenizer)
         last = np.array([END], "<u4").tobytes()
         for texts in batches:
             ends, columns, ids = [0], ([], [], [], []), []
