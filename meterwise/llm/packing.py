@@ -36,7 +36,7 @@ FINE, FINE_SHARE = 32, 8
 GROUP = 128
 END = 1
 #: Encoded words that a task remembers at most.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 
 
 class WordEncoder:
@@ -214,7 +214,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bo
     however long; a group's rows hold lengths, and ids only if asked for.
     """
     found = token_pieces(F.col("text"), tokenizer, capacity, with_ids)
-    pieces = written(docs.select("doc_id", found.alias("found")).select("doc_id", F.inline("found")), "pieces")
+    # There is a piece at least, so the outer form drops nothing; the plain one would filter first and encode twice.
+    pieces = written(docs.select("doc_id", found.alias("found")).select("doc_id", F.inline_outer("found")), "pieces")
     total = pieces.agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(total / (GROUP * capacity)))
 
