@@ -126,24 +126,26 @@ def assemble_minutes(series: DataFrame) -> DataFrame:
     """All fourteen measures per meter and minute by one aggregate over series rows.
 
     ``series`` comes from ``series_minutes``: one row per meter, minute and
-    series with its number of distinct readings. Output has one row per meter
-    and minute with any reading: ``anchored`` when a phase-0 current reading
-    exists, ``conflict`` when a series holds two different readings. A measure
-    is filled when its reading and every reading it hangs on exist (presence
-    counts, not the value), and ``exact`` nodes share their parent's exact time.
+    series with its reading. Output has one row per meter and minute with any
+    reading: ``anchored`` when a phase-0 current reading exists, ``conflict``
+    when a series holds two different readings. A measure is filled when its
+    reading and every reading it hangs on exist (presence counts, not the
+    value), and ``exact`` nodes share their parent's exact time.
+
+    The narrow series rows are shuffled, not the wide partial aggregates.
     """
-    aggs = [F.max("readings").alias("max_readings")]
+    series = series.repartition("meter_id", "minute")
+    aggs = [F.max("conflict").alias("conflict")]
     for col, channel, phase, _parent, _match in PROFILE_TREE:
         pred = _series_pred(channel, phase)
         aggs += [
-            F.max(F.when(pred, F.col("readings"))).alias(f"{col}__n"),
             F.max(F.when(pred, F.col("ts"))).alias(f"{col}__ts"),
             F.max(F.when(pred, F.col("value"))).alias(f"{col}__v"),
         ]
     grouped = series.groupBy("meter_id", "minute").agg(*aggs)
     ok: dict[str, Column] = {}
     for col, _channel, _phase, parent, match in PROFILE_TREE:
-        cond = F.col(f"{col}__n").isNotNull()
+        cond = F.col(f"{col}__ts").isNotNull()
         if parent is not None:
             cond = cond & ok[parent]
         if match == "exact":
@@ -152,8 +154,8 @@ def assemble_minutes(series: DataFrame) -> DataFrame:
     return grouped.select(
         "meter_id",
         F.col("minute").alias("ts"),
-        F.col("i_a__n").isNotNull().alias("anchored"),
-        (F.col("max_readings") > 1).alias("conflict"),
+        F.col("i_a__ts").isNotNull().alias("anchored"),
+        "conflict",
         *[F.when(ok[col], F.col(f"{col}__v")).alias(col) for col in MEASURE_ORDER],
     )
 

@@ -190,6 +190,18 @@ class ProfileTable:
         path = f"{self.base}/version={max(numbers, default=0) + 1}"
         self._write(rows.repartitionByRange(*PERIOD, "ts", "meter_id"), "error", path)
 
+    def replace_rows(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of those with the same ``(meter_id, ts)``; add the others.
+
+        All other rows stay as they are. They are copied into a new version, so
+        readers see either all of the change or none; without rows nothing is written.
+        """
+        if rows.isEmpty():
+            return
+        rows = rows.select(*PROFILE_COLUMNS)
+        others = self.read().join(rows.select("meter_id", "ts"), ["meter_id", "ts"], "left_anti")
+        self.rebuild(others.select(*PROFILE_COLUMNS).unionByName(rows))
+
     def _write(self, rows: DataFrame, mode: str, path: str) -> None:
         # Files sorted by time within their period, so later range reads skip row groups.
         rows.sortWithinPartitions(*PERIOD, "ts", "meter_id").write.mode(mode).partitionBy(*PERIOD).parquet(path)

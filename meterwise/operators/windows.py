@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions import cut_to_minute, next_slot, ntz
@@ -116,28 +116,42 @@ def classify_arrivals(readings: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+SERIES = ["meter_id", "minute", "channel", "phase"]
+
+
 def series_minutes(window_readings: DataFrame) -> DataFrame:
-    """Distinct readings per meter, minute, channel and phase.
+    """One row per meter, minute, channel and phase, with its reading.
 
     Rows equal in meter, time, channel, phase and value are one reading; the
-    arrival time does not distinguish them. ``readings`` counts the distinct
-    readings of the series in that minute; when it is 1, ``ts`` and ``value``
-    are that reading's.
-
-    The data is shuffled once on ``(meter_id, minute)``: the exact-repeat
-    collapse, this aggregate and the widening that follows all group by keys
-    that start with those two, so they run in the same stage. A busy meter
-    still spreads over its minutes.
+    arrival time does not distinguish them. ``conflict`` tells whether the
+    series has two different readings in that minute; if not, ``ts`` and
+    ``value`` are its reading's.
+
+    Only extremes and counts are kept, so repeats collapse before the shuffle:
+    a meter that sends its readings over and over adds no more rows to it than
+    any other.
     """
-    keyed = window_readings.select(
-        "meter_id", "ts", "channel", "phase", "value", cut_to_minute("ts").alias("minute")
-    ).repartition("meter_id", "minute")
-    exact = keyed.dropDuplicates(["meter_id", "minute", "ts", "channel", "phase", "value"])
-    return exact.groupBy("meter_id", "minute", "channel", "phase").agg(
-        F.count(F.lit(1)).alias("readings"), F.max("ts").alias("ts"), F.max("value").alias("value")
+    return (
+        window_readings.withColumn("minute", cut_to_minute("ts"))
+        .groupBy(*SERIES)
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("ts"),
+            F.min("value").alias("least"),
+            F.max("value").alias("value"),
+            F.count("value").alias("filled"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        .select(*SERIES, "ts", "value", several_readings().alias("conflict"))
     )
 
 
+def several_readings() -> Column:
+    """Whether rows with these extremes and counts hold different times or values; null equals null."""
+    values = F.col("filled").between(1, F.col("rows") - 1) | F.coalesce(F.col("least") != F.col("value"), F.lit(False))
+    return (F.col("first_ts") != F.col("ts")) | values
+
+
 def hold_bad_meters(window_readings: DataFrame) -> DataFrame:
     """Meters whose window holds two different readings of one series in one minute.
 
@@ -146,7 +160,7 @@ def hold_bad_meters(window_readings: DataFrame) -> DataFrame:
     """
     return (
         series_minutes(window_readings)
-        .where(F.col("readings") > 1)
+        .where("conflict")
         .groupBy("meter_id")
         .agg(F.count(F.lit(1)).alias("conflicts"))
     )

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.operators.corrections import corrected_minutes
 from meterwise.operators.masterdata import enrich_profile
 from meterwise.operators.profile import assemble_minutes, mark_held
 from meterwise.operators.sinks import ProfileTable, SnapshotTable, to_profile, upsert_checkpoints
@@ -63,9 +64,14 @@ def held_of(minutes: DataFrame) -> DataFrame:
     return minutes.where(F.col("held")).select("meter_id").distinct()
 
 
-def widen(window_readings: DataFrame) -> DataFrame:
-    """The minute table of a set of window readings."""
-    return mark_held(assemble_minutes(series_minutes(window_readings)))
+def widen(window_readings: DataFrame, accept_corrections: bool = False) -> DataFrame:
+    """The minute table of a set of window readings.
+
+    With ``accept_corrections``, a reading that was sent again replaces the
+    earlier ones, so only meters with conflicts left are held.
+    """
+    series = corrected_minutes if accept_corrections else series_minutes
+    return mark_held(assemble_minutes(series(window_readings)))
 
 
 def sync_batch(
@@ -74,11 +80,12 @@ def sync_batch(
     checkpoints: DataFrame,
     codes: DataFrame,
     settings: SyncSettings,
+    accept_corrections: bool = False,
 ) -> SyncBatch:
     """What one run loads, without writing anything."""
     windows = plan_windows(meters, checkpoints, settings)
     stats = window_stats(windows)
-    minutes = widen(windowed_extract(readings, windows, stats))
+    minutes = widen(windowed_extract(readings, windows, stats), accept_corrections)
     return SyncBatch(minutes, windows, stats, codes)
 
 
@@ -156,14 +163,16 @@ def run_sync(
     settings: SyncSettings,
     *,
     save_checkpoints: bool = True,
+    accept_corrections: bool = False,
 ) -> SyncRun:
     """Run the sync once against a store: stage, append, advance checkpoints.
 
     With ``save_checkpoints=False`` the run stops after the append, as a run
-    that failed before saving its checkpoints would.
+    that failed before saving its checkpoints would. ``accept_corrections``
+    loads meters whose conflicting readings were all corrected by a re-send.
     """
     checkpoints = store.checkpoints()
-    planned = sync_batch(readings, meters, checkpoints, codes, settings)
+    planned = sync_batch(readings, meters, checkpoints, codes, settings, accept_corrections)
     label = settings.cutoff.strftime("%Y%m%d%H%M")
     minutes = store.stage(planned.minutes, f"minutes-{label}")
     batch = rows_of(minutes, codes)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterwise.functions import cut_to_minute, dayfirst_text, decimal_text, ntz
 from meterwise.operators import profile
+from meterwise.operators.corrections import released_meters
 from meterwise.operators.filters import work_list
 from meterwise.operators.masterdata import enrich_profile, master_codes
 from meterwise.operators.sinks import (
@@ -215,6 +216,18 @@ def sync_report(spark: SparkSession, folder: str, settings: SyncSettings = SAMPL
     return run_sync(store, t.readings, t.subscriptions, _codes(t), settings).report
 
 
+def held_meter_release(spark: SparkSession, folder: str, settings: SyncSettings = SAMPLE_RUN) -> DataFrame:
+    """Held meters whose conflicting readings were all corrected, loaded with the corrected values.
+
+    Other meters keep their checkpoints; those with conflicts left stay held.
+    """
+    t = MeterTables(spark, folder)
+    store = _store(spark, t, "release")
+    released = store.stage(released_meters(_window_readings(t, settings)), "released")
+    run_sync(store, t.readings, released, _codes(t), settings, accept_corrections=True)
+    return released
+
+
 def latest_per_meter(spark: SparkSession, folder: str, settings: SyncSettings = SAMPLE_RUN) -> DataFrame:
     """Newest interval each meter got in one sync run."""
     t = MeterTables(spark, folder)
