@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,8 +88,11 @@ def read_rate_daily(readings: DataFrame, subscriptions: DataFrame, first_day: da
     days = spark.range(1).select(
         F.explode(F.sequence(F.to_date(ntz(first_day)), F.to_date(ntz(last_day)))).alias("day")
     )
+    # A day ends with the interval stamped 00:00 of the next; these bounds reach the scan.
+    start, end = (datetime.combine(d.date(), time.min) for d in (first_day, last_day))
+    in_reach = (F.col("ts") >= ntz(start)) & (F.col("ts") < ntz(end + timedelta(days=1, minutes=1)))
     read = (
-        readings.where(_anchor(readings))
+        readings.where(_anchor(readings) & in_reach)
         .select("meter_id", billing_day("ts").alias("day"))
         .where(F.col("day").between(F.to_date(ntz(first_day)), F.to_date(ntz(last_day))))
         .distinct()
