@@ -87,6 +87,44 @@ def voltage_unbalance_daily(readings: DataFrame) -> DataFrame:
     )
 
 
+def phase_loss_events(readings: DataFrame) -> DataFrame:
+    """Runs of intervals at which a single phase of a three-phase meter had lost its voltage.
+
+    Only times with all three phase voltages count (latest version of each
+    reading, non-null). A phase is lost when it is below half the meter's normal
+    voltage, the median of all these values, and another phase is not; all three
+    low is an outage. ``loaded_intervals`` are those at which current still flowed
+    in the lost phase: energy that the meter doesn't measure.
+    """
+    series = readings.where(F.col("channel").isin("v", "i") & F.col("phase").isin(0, 1, 2))
+
+    def at(channel: str, phase: int):
+        return F.max(F.when((F.col("channel") == channel) & (F.col("phase") == phase), F.col("value")))
+
+    phases = [F.struct(F.lit(p).alias("phase"), at("v", p).alias("volts"), at("i", p).alias("amps")) for p in range(3)]
+    times = dedupe_readings(series).groupBy("meter_id", "ts").agg(F.array(*phases).alias("phases"))
+    counted = times.where(F.forall("phases", lambda p: p["volts"].isNotNull()))
+    highest = F.array_max(F.transform("phases", lambda p: p["volts"])).alias("highest")
+    rows = counted.select("meter_id", "ts", highest, F.inline("phases"))
+    # A meter has one row per time and phase here, however often it sent them.
+    half = F.median("volts").over(Window.partitionBy("meter_id")) / 2
+    lost = (F.col("volts") < F.col("half")) & (F.col("highest") >= F.col("half"))
+    order = Window.partitionBy("meter_id", "phase").orderBy("ts")
+    runs = rows.withColumn("half", half).withColumn("lost", lost).withColumn("run", F.count_if(~F.col("lost")).over(order))
+    return (
+        runs.where("lost")
+        .groupBy("meter_id", "phase", "run")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count(F.lit(1)).alias("intervals"),
+            F.count_if(F.col("amps") > 0).alias("loaded_intervals"),
+            F.min("volts").alias("lowest"),
+        )
+        .drop("run")
+    )
+
+
 def low_power_factor_intervals(readings: DataFrame, threshold: float = 0.85) -> DataFrame:
     """Per meter and day: intervals whose all-phase power factor magnitude is below ``threshold``."""
     pf = dedupe_readings(readings).where((F.col("channel") == "pf") & (F.col("phase") == 3) & F.col("value").isNotNull())

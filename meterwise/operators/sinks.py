@@ -169,15 +169,17 @@ class ProfileTable:
             .select("meter_id", "ts")
         )
 
-    def append(self, batch: DataFrame, lo: datetime, hi: datetime) -> None:
-        """Append rows whose ``(meter_id, ts)`` is not stored yet; existing files are untouched.
+    def append(self, batch: DataFrame, lo: datetime, hi: datetime) -> DataFrame:
+        """Append rows whose ``(meter_id, ts)`` is not stored yet, and return them.
 
-        ``lo`` and ``hi`` bound the raw reading times the batch was built from;
-        only stored keys in that range can collide with it.
+        ``lo`` and ``hi`` bound the times of the batch; only stored keys in that
+        range can collide with it. Existing files are untouched. The rows returned
+        compare with the files listed before the append, so they stay the same after it.
         """
         fresh = batch.join(self.keys_between(lo, hi), ["meter_id", "ts"], "left_anti")
         # Few files per period; adaptive execution splits a period that is large.
         self._write(fresh.hint("rebalance", *map(F.col, PERIOD)), "append", self.path)
+        return fresh
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the whole table, every period, by ``rows``.

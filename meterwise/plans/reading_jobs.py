@@ -246,6 +246,11 @@ def voltage_unbalance_daily(spark: SparkSession, folder: str) -> DataFrame:
     return energy.voltage_unbalance_daily(_t(spark, folder).readings)
 
 
+def phase_loss_events(spark: SparkSession, folder: str) -> DataFrame:
+    """When single phases lost their voltage, and whether current still flowed."""
+    return energy.phase_loss_events(_t(spark, folder).readings)
+
+
 def low_power_factor_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Per meter and day, intervals with an all-phase power factor below 0.85."""
     return energy.low_power_factor_intervals(_t(spark, folder).readings)

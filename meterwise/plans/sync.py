@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.functions import ntz
 from meterwise.operators.corrections import corrected_minutes
 from meterwise.operators.masterdata import enrich_profile
 from meterwise.operators.profile import assemble_minutes, mark_held
@@ -81,24 +82,29 @@ def sync_batch(
     codes: DataFrame,
     settings: SyncSettings,
     accept_corrections: bool = False,
+    silent: DataFrame | None = None,
 ) -> SyncBatch:
-    """What one run loads, without writing anything."""
+    """What one run loads, without writing anything; ``silent`` is explained at ``window_stats``."""
     windows = plan_windows(meters, checkpoints, settings)
-    stats = window_stats(windows)
+    stats = window_stats(windows, silent)
     minutes = widen(windowed_extract(readings, windows, stats), accept_corrections)
     return SyncBatch(minutes, windows, stats, codes)
 
 
-def sync_report(windows: DataFrame, rows: DataFrame, held: DataFrame) -> DataFrame:
+def sync_report(windows: DataFrame, rows: DataFrame, held: DataFrame, written: DataFrame) -> DataFrame:
     """Per-meter outcome: window, rows written, newest time and status.
 
-    status is ``up_to_date`` when the window is empty, ``held`` when the meter
-    had conflicting readings, ``loaded`` when rows were written, else ``no_data``.
+    ``rows`` are the run's profile rows and ``written`` those of them that were
+    not stored before. status is ``up_to_date`` when the window is empty, ``held``
+    when the meter had conflicting readings, ``loaded`` when its rows are in the
+    table, else ``no_data``.
     """
-    written = rows.groupBy("meter_id").agg(F.count(F.lit(1)).alias("rows_written"), F.max("ts").alias("max_ts"))
+    newest = rows.groupBy("meter_id").agg(F.max("ts").alias("max_ts"))
+    counts = written.groupBy("meter_id").agg(F.count(F.lit(1)).alias("rows_written"))
     flagged = held.select("meter_id").distinct().withColumn("is_held", F.lit(True))
     return (
-        windows.join(written, "meter_id", "left")
+        windows.join(newest, "meter_id", "left")
+        .join(counts, "meter_id", "left")
         .join(flagged, "meter_id", "left")
         .select(
             "meter_id",
@@ -108,7 +114,7 @@ def sync_report(windows: DataFrame, rows: DataFrame, held: DataFrame) -> DataFra
             "max_ts",
             F.when(F.col("lo") > F.col("hi"), "up_to_date")
             .when(F.col("is_held"), "held")
-            .when(F.col("rows_written") > 0, "loaded")
+            .when(F.col("max_ts").isNotNull(), "loaded")
             .otherwise("no_data")
             .alias("status"),
         )
@@ -119,8 +125,9 @@ class SyncStore:
     """State of one sync deployment under a shared folder.
 
     ``profile`` is the month-partitioned target, ``checkpoints`` the versioned
-    checkpoint snapshots (the given initial table until the first write), and
-    ``staging`` holds each run's materialised minute table.
+    checkpoint snapshots (the given initial table until the first write),
+    ``reports`` one snapshot per run with each meter's outcome, and ``staging``
+    holds each run's materialised minute table.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial_checkpoints: DataFrame):
@@ -128,6 +135,7 @@ class SyncStore:
         self.root = root.rstrip("/")
         self.profile = ProfileTable(spark, f"{self.root}/profile")
         self.snapshots = SnapshotTable(spark, f"{self.root}/checkpoints")
+        self.reports = SnapshotTable(spark, f"{self.root}/reports")
         self.initial_checkpoints = initial_checkpoints
         self._staged = 0
         self._run = uuid.uuid4().hex[:8]
@@ -137,6 +145,22 @@ class SyncStore:
         latest = self.snapshots.read()
         return self.initial_checkpoints if latest is None else latest
 
+    def silent(self) -> DataFrame | None:
+        """Meters whose window the last reported run read without finding a reading; see ``window_stats``."""
+        report = self.reports.read()
+        if report is None:
+            return None
+        return report.where("silent").select("meter_id", F.col("lo").alias("read_lo"), F.col("hi").alias("read_hi"), "seen")
+
+    def save_report(self, report: DataFrame, minutes: DataFrame, settings: SyncSettings) -> DataFrame:
+        """Store a run's report, with the meters that have no reading marked, and read it back."""
+        found = minutes.select("meter_id").distinct().withColumn("found", F.lit(True))
+        silent = F.col("found").isNull() & (F.col("lo") <= F.col("hi"))
+        marked = report.join(found, "meter_id", "left").select(
+            *report.columns, silent.alias("silent"), ntz(settings.now - settings.arrival_delay).alias("seen")
+        )
+        return self.reports.read(self.reports.write(marked)).select(*report.columns)
+
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` once under the staging folder and read it back.
 
@@ -170,14 +194,18 @@ def run_sync(
     With ``save_checkpoints=False`` the run stops after the append, as a run
     that failed before saving its checkpoints would. ``accept_corrections``
     loads meters whose conflicting readings were all corrected by a re-send.
+    A run that saves its checkpoints also stores its report.
     """
     checkpoints = store.checkpoints()
-    planned = sync_batch(readings, meters, checkpoints, codes, settings, accept_corrections)
+    planned = sync_batch(readings, meters, checkpoints, codes, settings, accept_corrections, store.silent())
     label = settings.cutoff.strftime("%Y%m%d%H%M")
     minutes = store.stage(planned.minutes, f"minutes-{label}")
     batch = rows_of(minutes, codes)
-    if planned.stats.count:
-        store.profile.append(batch, planned.stats.lo, planned.stats.hi)
+    # Stored rows can only collide within the times that have readings.
+    lo, hi = minutes.agg(F.min("ts"), F.max("ts")).first()
+    written = batch if lo is None else store.profile.append(batch, lo, hi)
+    report = sync_report(planned.windows, batch, held_of(minutes), written)
     if save_checkpoints:
+        report = store.save_report(report, minutes, settings)
         store.snapshots.write(upsert_checkpoints(checkpoints, batch))
-    return SyncRun(batch, sync_report(planned.windows, batch, held_of(minutes)))
+    return SyncRun(batch, report)

@@ -56,13 +56,15 @@ class SyncSettings:
 
     ``now`` is the moment the run starts. The cut-off is ``now`` floored to the
     slot, minus ``lag_slots`` slots: the latest interval the run may read, so a
-    run at 10:44 reads up to 10:15.
+    run at 10:44 reads up to 10:15. ``arrival_delay`` is how long after its
+    ``received_at`` a reading may take to show up in the source.
     """
 
     now: datetime
     default_start: datetime = DEFAULT_START
     slot_minutes: int = 15
     lag_slots: int = 1
+    arrival_delay: timedelta = timedelta(hours=1)
 
     @property
     def slot(self) -> timedelta:

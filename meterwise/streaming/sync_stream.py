@@ -100,7 +100,9 @@ class StreamSync:
         if not committed_children(self.spark, folder):
             attempt = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
             batch.select(*READINGS.fieldNames()).write.mode("error").parquet(attempt)
-        newest = self.landed().agg(F.max("received_at")).first()[0]
+        # Ticks due by earlier batches have run: a batch is replayed until all of its ticks have.
+        landed = self.spark.read.schema(READINGS).parquet(f"{folder}/{committed_children(self.spark, folder)[0]}")
+        newest = landed.agg(F.max("received_at")).first()[0]
         if newest is None:
             return
         for tick in self.ticks_after(self.last_done(), newest, inclusive=False):
