@@ -66,36 +66,22 @@ def plan_windows(meters: DataFrame, checkpoints: DataFrame, settings: SyncSettin
 
 @dataclass(frozen=True)
 class WindowStats:
-    """Earliest open ``lo``, latest ``hi`` and number of open windows.
-
-    If ``since`` is set, readings before ``fresh`` are needed only if they were
-    received from ``since`` on.
-    """
+    """Earliest open ``lo``, latest ``hi`` and number of open windows."""
 
     lo: object
     hi: object
     count: int
-    fresh: object = None
-    since: object = None
 
 
-def window_stats(windows: DataFrame, silent: DataFrame | None = None) -> WindowStats:
+def window_stats(windows: DataFrame) -> WindowStats:
     """One small aggregate giving the bounds to push down.
 
-    ``silent`` lists meters whose window an earlier run read from ``read_lo`` to
-    ``read_hi`` without finding a reading, and ``seen``, the time up to which all
-    readings received were there. Of these meters only later readings and later
-    arrivals are new, so a meter that never reports doesn't make every run read
-    all history.
+    A window counts from its start also if earlier runs found no reading in it:
+    readings can show up in the source long after they were received, so neither
+    their own time nor ``received_at`` tells which of them are new.
     """
     due = windows.where(F.col("lo") <= F.col("hi"))
-    bounds = [F.min("lo"), F.max("hi"), F.count(F.lit(1))]
-    if silent is None:
-        return WindowStats(*due.agg(*bounds).first())
-    quiet = F.coalesce(F.col("read_lo") <= F.col("lo"), F.lit(False))
-    fresh = F.when(quiet, F.greatest("lo", "read_hi")).otherwise(F.col("lo"))
-    bounds += [F.min(fresh), F.min(F.when(quiet, F.col("seen")))]
-    return WindowStats(*due.join(silent, "meter_id", "left").agg(*bounds).first())
+    return WindowStats(*due.agg(F.min("lo"), F.max("hi"), F.count(F.lit(1))).first())
 
 
 def windowed_extract(readings: DataFrame, windows: DataFrame, stats: WindowStats | None = None) -> DataFrame:
@@ -110,9 +96,6 @@ def windowed_extract(readings: DataFrame, windows: DataFrame, stats: WindowStats
     if stats.count == 0:
         return readings.where(F.lit(False))
     scan = readings.where(F.col("ts").between(ntz(stats.lo), ntz(stats.hi)))
-    if stats.since is not None:
-        arrived = (F.col("received_at") >= ntz(stats.since)) | F.col("received_at").isNull()
-        scan = scan.where((F.col("ts") >= ntz(stats.fresh)) | arrived)
     side = sized(windows.where(F.col("lo") <= F.col("hi")).select("meter_id", "lo", "hi"))
     joined = scan.join(side, "meter_id", "inner").where(F.col("ts").between(F.col("lo"), F.col("hi")))
     return joined.select(*readings.columns)

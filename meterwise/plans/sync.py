@@ -24,7 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.functions import ntz
 from meterwise.operators.corrections import corrected_minutes
 from meterwise.operators.masterdata import enrich_profile
 from meterwise.operators.profile import assemble_minutes, mark_held
@@ -82,11 +81,10 @@ def sync_batch(
     codes: DataFrame,
     settings: SyncSettings,
     accept_corrections: bool = False,
-    silent: DataFrame | None = None,
 ) -> SyncBatch:
-    """What one run loads, without writing anything; ``silent`` is explained at ``window_stats``."""
+    """What one run loads, without writing anything."""
     windows = plan_windows(meters, checkpoints, settings)
-    stats = window_stats(windows, silent)
+    stats = window_stats(windows)
     minutes = widen(windowed_extract(readings, windows, stats), accept_corrections)
     return SyncBatch(minutes, windows, stats, codes)
 
@@ -145,22 +143,6 @@ class SyncStore:
         latest = self.snapshots.read()
         return self.initial_checkpoints if latest is None else latest
 
-    def silent(self) -> DataFrame | None:
-        """Meters whose window the last reported run read without finding a reading; see ``window_stats``."""
-        report = self.reports.read()
-        if report is None:
-            return None
-        return report.where("silent").select("meter_id", F.col("lo").alias("read_lo"), F.col("hi").alias("read_hi"), "seen")
-
-    def save_report(self, report: DataFrame, minutes: DataFrame, settings: SyncSettings) -> DataFrame:
-        """Store a run's report, with the meters that have no reading marked, and read it back."""
-        found = minutes.select("meter_id").distinct().withColumn("found", F.lit(True))
-        silent = F.col("found").isNull() & (F.col("lo") <= F.col("hi"))
-        marked = report.join(found, "meter_id", "left").select(
-            *report.columns, silent.alias("silent"), ntz(settings.now - settings.arrival_delay).alias("seen")
-        )
-        return self.reports.read(self.reports.write(marked)).select(*report.columns)
-
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` once under the staging folder and read it back.
 
@@ -197,7 +179,7 @@ def run_sync(
     A run that saves its checkpoints also stores its report.
     """
     checkpoints = store.checkpoints()
-    planned = sync_batch(readings, meters, checkpoints, codes, settings, accept_corrections, store.silent())
+    planned = sync_batch(readings, meters, checkpoints, codes, settings, accept_corrections)
     label = settings.cutoff.strftime("%Y%m%d%H%M")
     minutes = store.stage(planned.minutes, f"minutes-{label}")
     batch = rows_of(minutes, codes)
@@ -206,6 +188,6 @@ def run_sync(
     written = batch if lo is None else store.profile.append(batch, lo, hi)
     report = sync_report(planned.windows, batch, held_of(minutes), written)
     if save_checkpoints:
-        report = store.save_report(report, minutes, settings)
+        report = store.reports.read(store.reports.write(report))
         store.snapshots.write(upsert_checkpoints(checkpoints, batch))
     return SyncRun(batch, report)

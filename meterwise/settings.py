@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 # Start used for a meter that has no stored checkpoint yet.
@@ -56,15 +56,13 @@ class SyncSettings:
 
     ``now`` is the moment the run starts. The cut-off is ``now`` floored to the
     slot, minus ``lag_slots`` slots: the latest interval the run may read, so a
-    run at 10:44 reads up to 10:15. ``arrival_delay`` is how long after its
-    ``received_at`` a reading may take to show up in the source.
+    run at 10:44 reads up to 10:15.
     """
 
     now: datetime
     default_start: datetime = DEFAULT_START
     slot_minutes: int = 15
     lag_slots: int = 1
-    arrival_delay: timedelta = timedelta(hours=1)
 
     @property
     def slot(self) -> timedelta:
@@ -76,7 +74,7 @@ class SyncSettings:
 
     def at(self, now: datetime) -> "SyncSettings":
         """The same settings for a run started at another moment."""
-        return SyncSettings(now, self.default_start, self.slot_minutes, self.lag_slots)
+        return replace(self, now=now)
 
 
 # The run the bundled sample tables are built around.

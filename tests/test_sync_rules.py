@@ -155,22 +155,18 @@ def test_report_counts_only_rows_that_the_run_wrote(spark, tmp_path):
     assert [(r["rows_written"], r["max_ts"], r["status"]) for r in stored] == [(0, T(2024, 1, 1, 9, 30), "loaded")]
 
 
-def test_meter_without_readings_does_not_widen_later_scans(spark, tmp_path):
+def test_meter_without_readings_keeps_its_whole_window_open(spark, tmp_path):
     path = str(tmp_path / "readings.parquet")
     # Meter 2 was last loaded long ago and sends its backlog only after the first run.
     backlog = [(*r, T(2024, 1, 1, 12, 5)) for at in (T(2023, 12, 5), T(2023, 12, 6)) for r in full_slot(2, at)]
     store = _store(spark, tmp_path, [(1, T(2024, 1, 1, 9, 45)), (2, T(2023, 12, 1))])
     readings(spark, full_slot(1, T(2024, 1, 1, 10))).write.parquet(path)
     run_sync(store, spark.read.parquet(path), subs(spark, [1, 2]), master(spark), RUN)
-    assert [r["meter_id"] for r in store.silent().collect()] == [2]
 
     later = RUN.at(T(2024, 1, 1, 12, 20))
-    planned = sync_batch(
-        spark.read.parquet(path), subs(spark, [1, 2]), store.checkpoints(), master(spark), later, silent=store.silent()
-    )
-    assert planned.stats.fresh == T(2024, 1, 1, 10) and planned.stats.since == T(2024, 1, 1, 9, 20)
-    plan = _plan(planned.rows)
-    assert "Or(GreaterThanOrEqual(ts,2024-01-01T10:00)" in plan and "GreaterThanOrEqual(received_at,2024-01-01T09:20)" in plan
+    planned = sync_batch(spark.read.parquet(path), subs(spark, [1, 2]), store.checkpoints(), master(spark), later)
+    assert planned.stats.lo == T(2023, 12, 1, 0, 15)
+    assert "GreaterThanOrEqual(ts,2023-12-01T00:15)" in _plan(planned.rows)
 
     readings(spark, full_slot(1, T(2024, 1, 1, 11)) + backlog).write.mode("append").parquet(path)
     run_sync(store, spark.read.parquet(path), subs(spark, [1, 2]), master(spark), later)
@@ -178,6 +174,18 @@ def test_meter_without_readings_does_not_widen_later_scans(spark, tmp_path):
     assert loaded == {(1, T(2024, 1, 1, 10)), (1, T(2024, 1, 1, 11)), (2, T(2023, 12, 5)), (2, T(2023, 12, 6))}
 
 
+def test_readings_that_show_up_hours_after_they_were_received_are_all_loaded(spark, tmp_path):
+    store = _store(spark, tmp_path, [(m, T(2024, 1, 1, 9)) for m in (1, 2)])
+    slots = [T(2024, 1, 1, 9 + k // 4, k % 4 * 15) for k in range(1, 17)]
+    sent = readings(spark, [r for m in (1, 2) for at in slots for r in full_slot(m, at)])
+    # The source shows nothing for three hours, then everything at once.
+    for now in (T(2024, 1, 1, 10, 20), T(2024, 1, 1, 13, 5)):
+        run_sync(store, sent.where("false"), subs(spark, [1, 2]), master(spark), RUN.at(now))
+    run_sync(store, sent, subs(spark, [1, 2]), master(spark), RUN.at(T(2024, 1, 1, 13, 20)))
+    loaded = {(r["meter_id"], r["ts"]) for r in store.profile.read().collect()}
+    assert loaded == {(m, at) for m in (1, 2) for at in slots}
+
+
 def test_silent_meter_catches_up_its_whole_backlog(spark, tmp_path):
     backlog = [T(2024, 1, 1, 9, 15) + (T(2024, 1, 1, 0, 15) - T(2024, 1, 1)) * k for k in range(4)]
     data = readings(spark, [r for at in backlog for r in full_slot(1, at)])
