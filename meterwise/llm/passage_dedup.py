@@ -6,6 +6,9 @@ byte of a corpus would multiply its size, so suffixes are grouped first: every
 string of 100 bytes is filed under the 24 bytes in it that have the smallest
 hash. Equal strings choose the same bytes at the same place, so they meet under
 one anchor, and neighbouring strings with one anchor travel as a single passage.
+Passages that repeat within a block of texts are settled there, by their hashes, and
+only the earliest copy travels. Strings under an anchor that very many passages
+share are filed one by one under their own hashes, so that they spread over all tasks.
 
 Tasks sort suffixes with the deep-shallow method: multikey quicksort orders them
 by their first bytes, and what still agrees then, often over its whole length,
@@ -18,17 +21,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm.common import documents, text_blocks, window_hashes, written
+from meterwise.llm.common import documents, mixed, span_hashes, sums_before, text_blocks, window_hashes, written
 
 LENGTH, ANCHOR = 100, 24
 #: Bytes that multikey quicksort looks at before blind tries take over, in words of 8.
 SHALLOW = 2
 #: Text in bytes whose passages one task sorts, about.
 GROUP = 4 << 20
+#: An anchor is common if about so many passages have it, judged by one document in SAMPLED.
+COMMON, SAMPLED = 4096, 16
+#: What a packed blob holds: passages with their text, hashes of single strings, or ranges known to repeat.
+PASSAGES, STRINGS, RANGES = 0, 1, 2
 
 
 def _classes(sorted_keys: np.ndarray) -> np.ndarray:
@@ -103,6 +111,25 @@ def _earliest(order: np.ndarray, group: np.ndarray, docs: np.ndarray, places: np
     return out
 
 
+def _later(keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each key, whether an equal one stands earlier."""
+    order = np.argsort(keys, kind="stable")
+    return _earliest(order, _classes(keys[order]), docs, places)
+
+
+def _steps(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each size, one after the other."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _joined(docs: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of a block's rows, with those that overlap joined."""
+    by = np.argsort(first, kind="stable")
+    docs, first, reach = docs[by], first[by], np.maximum.accumulate(end[by])
+    fresh = np.append(True, (first[1:] > reach[:-1]) | (docs[1:] != docs[:-1]))[: len(first)]
+    return docs[fresh], first[fresh], reach[np.append(fresh[1:], True)[: len(first)]]
+
+
 def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings with one anchor: first start, last start, the anchor's place and its hash."""
     n = len(data)
@@ -128,43 +155,99 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return first, last, anchor[first], hashes[anchor[first]]
 
 
-def _filed(groups: int):
-    """Sends every text's passages to the groups of their anchors, packed by the block."""
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many different passages of each block have an anchor."""
+    for batch in batches:
+        for _, data, offsets in text_blocks(batch.column(1)):
+            first, last, _, h = passages(data, offsets)
+            _, one = np.unique(span_hashes(sums_before(data), first, last + LENGTH), return_index=True)
+            found, count = np.unique(h[one].view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], ["anchor", "n"])
+
+
+def common_anchors(docs: DataFrame) -> np.ndarray:
+    """Hashes of the anchors that very many passages share, at most one for each ``COMMON`` passages or so."""
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).mapInArrow(_anchors, "anchor long, n long")
+    many = some.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, COMMON // SAMPLED))
+    return np.array([r["anchor"] for r in many.select("anchor").collect()], np.int64).view(np.uint64)
+
+
+def _filed(groups: int, common: np.ndarray):
+    """Sends every text's passages to the groups of their anchors, packed by the block.
+
+    Strings under ``common`` anchors go to the groups of their own hashes.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", compression_level=3)
+
+        def packed(arrays: list[np.ndarray]) -> bytes:
+            blob = b"".join([x.tobytes() for x in arrays])
+            return np.int64(len(blob)).tobytes() + codec.compress(blob, asbytes=True)
+
+        def parts(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            group = (hashes % np.uint64(groups)).astype(np.int32)
+            by = np.argsort(group, kind="stable")
+            found, edges = np.unique(group[by], return_index=True)
+            return zip(found, np.split(by, edges[1:]), strict=True) if len(by) else iter(())
+
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, data, offsets in text_blocks(batch.column(1)):
                 first, last, anchor, h = passages(data, offsets)
                 if not len(first):
                     continue
-                group = (h % np.uint64(groups)).astype(np.int32)
-                by = np.argsort(group, kind="stable")
-                doc = np.searchsorted(offsets, first, "right") - 1
-                found, edges = np.unique(group[by], return_index=True)
-                blobs = []
-                for part in np.split(by, edges[1:]):
+                doc, sums, out = np.searchsorted(offsets, first, "right") - 1, sums_before(data), []
+                # Of equal passages only the earliest goes on.
+                later = _later(span_hashes(sums, first, last + LENGTH), ids[row + doc], first - offsets[doc])
+                again = [(doc[later], first[later], last[later] + LENGTH)]
+                first, last, anchor, h, doc = (x[~later] for x in (first, last, anchor, h, doc))
+                shared = np.isin(h, common)
+                if shared.any():
+                    n = last[shared] - first[shared] + 1
+                    at, of = np.repeat(first[shared], n) + _steps(n), np.repeat(doc[shared], n)
+                    keys = span_hashes(sums, at, at + LENGTH)
+                    later = _later(keys, ids[row + of], at - offsets[of])
+                    again.append((of[later], at[later], at[later] + LENGTH))
+                    at, of, keys = at[~later], of[~later], keys[~later]
+                    for group, part in parts(keys):
+                        columns = [keys[part], ids[row + of[part]], at[part] - offsets[of[part]]]
+                        out.append((group, STRINGS, packed(columns)))
+                    first, last, anchor, h, doc = (x[~shared] for x in (first, last, anchor, h, doc))
+                of, at, end = _joined(*[np.concatenate(c) for c in zip(*again, strict=True)])
+                if len(of):
+                    group = int(mixed(sums[-1:])[0]) % groups
+                    out.append((group, RANGES, packed([ids[row + of], at - offsets[of], end - offsets[of]])))
+                for group, part in parts(h):
                     sizes = last[part] - first[part] + LENGTH
                     ends = np.cumsum(sizes)
                     text = data[np.repeat(first[part] - ends + sizes, sizes) + np.arange(ends[-1])]
                     columns = (ids[row + doc[part]], first[part] - offsets[doc[part]])
                     small = np.stack([sizes - LENGTH, anchor[part] - first[part]]).astype(np.uint8)
                     arrays = [np.int64(len(part)), *columns, small, text]
-                    blob = b"".join([x.tobytes() for x in arrays])
-                    blobs.append(np.int64(len(blob)).tobytes() + codec.compress(blob, asbytes=True))
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(blobs, pa.binary())], ["group", "blob"])
+                    out.append((group, PASSAGES, packed(arrays)))
+                kinds = pa.int32(), pa.int32(), pa.binary()
+                columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["group", "kind", "blob"])
 
     return send
 
 
+def _unpacked(blob: pa.BinaryScalar) -> pa.Buffer:
+    packed = blob.as_buffer()
+    return pa.decompress(packed.slice(8), int(np.frombuffer(packed, np.int64, 1)[0]), "zstd")
+
+
+def _triples(blobs: pa.ChunkedArray) -> np.ndarray:
+    """The three columns of packed strings or ranges."""
+    return np.concatenate([np.zeros((3, 0), np.int64), *[np.frombuffer(_unpacked(b), np.int64).reshape(3, -1) for b in blobs]], 1)
+
+
 def _opened(blobs: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
     """The passages of a group: documents, starts there, sizes, anchors' places in them, and their text."""
     columns: tuple[list, ...] = ([], [], [], [], [])
     for blob in blobs:
-        packed = blob.as_buffer()
-        size = int(np.frombuffer(packed, np.int64, 1)[0])
-        data = pa.decompress(packed.slice(8), size, "zstd")
+        data = _unpacked(blob)
         n = int(np.frombuffer(data, np.int64, 1)[0])
         columns[0].append(np.frombuffer(data, np.int64, n, 8))
         columns[1].append(np.frombuffer(data, np.int64, n, 8 + 8 * n))
@@ -176,7 +259,18 @@ def _opened(blobs: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
 
 def _repeats(part: pa.Table) -> pa.Table:
     """The ranges of a group's documents that equal strings cover which start earlier."""
-    docs, places, sizes, anchors, text = _opened(part["blob"])
+    blobs = [part.filter(pc.equal(part["kind"], kind))["blob"] for kind in (PASSAGES, STRINGS, RANGES)]
+    keys, docs, places = _triples(blobs[STRINGS])
+    later = _later(keys, docs, places)
+    found = [_triples(blobs[RANGES]), np.stack([docs[later], places[later], places[later] + LENGTH])]
+    if len(blobs[PASSAGES]):
+        found.append(_repeated_passages(blobs[PASSAGES]))
+    return pa.table(list(np.concatenate(found, 1)), ["doc_id", "first", "end"])
+
+
+def _repeated_passages(blobs: pa.ChunkedArray) -> np.ndarray:
+    """The same for passages that came with their text."""
+    docs, places, sizes, anchors, text = _opened(blobs)
     sizes, anchors = sizes.astype(np.int64) + LENGTH, anchors.astype(np.int64)
     starts = np.cumsum(sizes) - sizes
     found = np.ascontiguousarray(sliding_window_view(text, ANCHOR)[starts + anchors]).view(f"V{ANCHOR}").ravel()
@@ -198,7 +292,7 @@ def _repeats(part: pa.Table) -> pa.Table:
     if len(left):
         n = sizes[left] - LENGTH + 1
         row = np.repeat(left, n)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        step = _steps(n)
         # Equal strings have their anchor at the same place.
         keys = anchor[row] * 256 + (anchors[row] - step)
         order, group = deep_shallow_sort(text, starts[row] + step, keys)
@@ -209,14 +303,14 @@ def _repeats(part: pa.Table) -> pa.Table:
         begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
         found.append((docs[row[begins]], places[row[begins]] + step[begins], ends - begins + LENGTH))
     columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-    return pa.table([columns[0], columns[1], columns[1] + columns[2]], ["doc_id", "first", "end"])
+    return np.stack([columns[0], columns[1], columns[1] + columns[2]])
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Ranges of bytes to remove, ``doc_id, first, end`` (exclusive); they may overlap."""
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    filed = docs.mapInArrow(_filed(max(1, -(-size // GROUP))), "group int, blob binary")
+    filed = docs.mapInArrow(_filed(max(1, -(-size // GROUP)), common_anchors(docs)), "group int, kind int, blob binary")
     return filed.groupBy("group").applyInArrow(lambda part: _repeats(part), "doc_id long, first long, end long")
 
 
@@ -230,8 +324,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have no bytes. Rows with a null id keep their text and
     take nothing from others. Repeated rows of one id are alike and don't
-    remove each other. An anchor in very many different passages makes its group
-    larger; equal passages are settled before their strings are looked at.
+    remove each other. Equal passages within a block of texts, and strings whose anchor
+    very many passages share, are told by 64-bit hashes, all others by their bytes.
     """
     found = written(repeated_ranges(docs), "repeats")
     spans = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("first", "end")).alias("spans"))

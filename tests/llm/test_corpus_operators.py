@@ -3,9 +3,11 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -101,7 +103,10 @@ def test_ngram_groups(docs, texts):
     assert found == {i: (len(sets[i]), want[i]) for i in sets} and links
 
 
-def test_passage_dedup(docs, texts):
+@pytest.mark.parametrize("common, sampled", [(passage_dedup.COMMON, passage_dedup.SAMPLED), (2, 1)])
+def test_passage_dedup(docs, texts, monkeypatch, common, sampled):
+    monkeypatch.setattr(passage_dedup, "COMMON", common)
+    monkeypatch.setattr(passage_dedup, "SAMPLED", sampled)
     seen, want = set(), {}
     for i, t in texts.items():
         data, gone = t.encode(), set()
@@ -114,6 +119,39 @@ def test_passage_dedup(docs, texts):
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in found} == want
 
 
+def filed(texts, common=()):
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    return pa.Table.from_batches(passage_dedup._filed(64, np.array(common, np.uint64))([batch])).to_pylist()
+
+
+def test_a_long_run_of_one_character_takes_little_memory():
+    filed(["x" * 1000])  # what is kept between calls doesn't count
+    tracemalloc.start()
+    rows = filed(["x" * 500_000])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 * 500_000 and sum(len(r["blob"]) for r in rows) < 1000
+
+
+def test_a_passage_of_many_documents_spreads_over_the_groups():
+    r = random.Random(5)
+    noise = lambda n: "".join(r.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    shared = noise(300)
+    texts = [noise(150) + shared + noise(150) for _ in range(600)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(600)), pa.array(texts)], ["doc_id", "text"])
+    counts = pa.Table.from_batches(passage_dedup._anchors([batch])).to_pandas()
+    common = counts[counts["n"] > 100]["anchor"].to_numpy().view(np.uint64)
+    assert len(common)
+
+    def largest(common):
+        sizes = Counter()
+        for row in filed(texts, common):
+            sizes[row["group"]] += len(row["blob"])
+        return max(sizes.values()) / (sum(sizes.values()) / 64)
+
+    assert largest(common) < 3 < largest([])
+
+
 def test_deep_shallow_sort_sorts():
     text = np.frombuffer(b"banana" * 60 + b"bandana" * 30, np.uint8)
     starts = np.random.default_rng(0).permutation(len(text) - 100)
