@@ -12,10 +12,10 @@ from meterwise.operators.masterdata import enrich_profile
 from meterwise.operators.profile import assemble_minutes
 from meterwise.operators.sinks import to_profile
 from meterwise.operators.windows import SERIES, several_readings
-from meterwise.settings import MEASURES, PROFILE_COLUMNS
+from meterwise.settings import MEASURES, PROFILE_COLUMNS, SyncSettings
 
-#: A reading that arrives later than this after its interval's end misses the run that loads it.
-LOAD_DELAY = timedelta(minutes=20)
+#: The soonest that a run loads an interval: a reading that arrives later than this after its time may miss it.
+LOAD_DELAY = SyncSettings.lag_slots * timedelta(minutes=SyncSettings.slot_minutes)
 
 
 def _judged(window_readings: DataFrame) -> DataFrame:

@@ -63,3 +63,13 @@ def test_late_readings_change_and_add_rows_once(spark, tmp_path):
     assert profile.read().count() == 3
     assert stored == {SLOT: (1, 9), second: (2, 1), third: (1, 1)}
     assert late_repairs(sent, profile.read(), codes(spark)).isEmpty()
+
+
+def test_readings_that_just_missed_a_run_on_the_quarter_hour_are_repaired(spark, tmp_path):
+    run = SyncSettings(SLOT + timedelta(minutes=15), default_start=SLOT - timedelta(minutes=15))
+    missed = [(1, SLOT, "v", 0, 9, SLOT + timedelta(minutes=17))]
+    in_time = full_slot(1, SLOT, skip={("v", 0)})
+    store = SyncStore(spark, str(tmp_path / "store"), table(spark, "checkpoints", []))
+    run_sync(store, readings(spark, in_time), table(spark, "subscriptions", [(1, None)]), codes(spark), run)
+    found = late_repairs(readings(spark, in_time + missed), store.profile.read(), codes(spark)).collect()
+    assert [(r["ts"], r["v_a"], r["added"]) for r in found] == [(SLOT, 9, False)]
