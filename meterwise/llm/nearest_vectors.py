@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from meterwise.llm.vectors import comparable, cosines, unit_rows
 #: Most vectors that the partition is learned from, and how many of them only test it.
 SAMPLE, TESTED = 8000, 800
 PARTS, NEIGHBOURS, HIDDEN = 32, 10, 128
+#: Fewest vectors a part is learned from.
+LEAST = 64
 #: Share of the true neighbours that the visited parts must hold on the tested vectors.
 RECALL = 0.97
 #: Rows of a part, and queries, that meet in one task.
@@ -94,7 +97,7 @@ def learn(x: np.ndarray, parts: int = PARTS, wanted: int = 5, recall: float = RE
     random = np.random.default_rng(seed)
     x = x[random.permutation(len(x))]
     tested, x = x[: len(x) // 10][:TESTED], x[len(x) // 10 :]
-    parts = min(parts, 1 << max(0, int(np.log2(max(1, len(x) // 64)))))
+    parts = min(parts, 1 << max(0, int(np.log2(max(1, len(x) // LEAST)))))
     if parts < 2 or not len(tested):
         return Router(np.zeros((x.shape[1], 1)), np.zeros((1, 1)))
     graph = nearest(x, x, NEIGHBOURS, True)
@@ -132,39 +135,54 @@ def search(embeddings: DataFrame, queries: DataFrame, k: int = 5, sample: int =
 
     Both tables have ``vec_id, embedding``. A vector is no candidate for the query
     with its own id. ``score`` is the cosine in double precision; ties go to the
-    smaller id. Queries with fewer candidates get all that were found. Vectors that
-    are null, zero or hold null or non-finite components take no part, nor do those
-    whose length isn't that of the sample's first vector, or rows with a null id.
+    smaller id. Queries with fewer candidates get all that were found. Only vectors
+    with the same number of components are compared. Vectors that are null, zero or
+    hold null or non-finite components take no part, nor do rows with a null id.
     Repeated rows count once. The result is approximate: a neighbour in a part
     that its query doesn't visit is missed.
 
-    The parts are learned on the driver from ``sample`` vectors at most; every row
-    is then placed by tasks. A part that holds many rows is dealt over many
+    The parts of each vector length are learned on the driver from ``sample`` vectors
+    at most; every row is then placed by tasks. A part that holds many rows is dealt over many
     tasks, each with its share of the rows and of the queries.
     """
     rows = embeddings.select("vec_id", "embedding").where(comparable(F.col("embedding")) & F.col("vec_id").isNotNull())
     asked = queries.select("vec_id", "embedding").where(comparable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    drawn = rows.orderBy(F.xxhash64("vec_id", F.lit(11)), "vec_id").limit(sample).toPandas()["embedding"]
+    dim = F.size("embedding")
+    lengths = {r["dim"]: r["count"] for r in rows.groupBy(dim.alias("dim")).count().collect()}
     kind = "query_id long, rank int, vec_id long, score double"
-    if not len(drawn):
+    if not lengths:
         return embeddings.sparkSession.createDataFrame([], kind)
-    dim = len(drawn[0])
-    x = np.stack([v for v in drawn if len(v) == dim]).astype(np.float64)
-    router = learn(x / np.linalg.norm(x, axis=1, keepdims=True), wanted=k)
-
-    def parts(visits: int):
+    # Each length has its own router, and part numbers from its own first one on.
+    routers, first = {}, 0
+    for length, count in sorted(lengths.items()):
+        router = Router(np.zeros((length, 1)), np.zeros((1, 1)))
+        if count > 2 * LEAST:  # fewer make one part
+            drawn = rows.where(dim == length).orderBy(F.xxhash64("vec_id", F.lit(11)), "vec_id").limit(sample)
+            x = np.stack(drawn.toPandas()["embedding"]).astype(np.float64)
+            router = learn(x / np.linalg.norm(x, axis=1, keepdims=True), wanted=k)
+        routers[length] = first, router
+        first += router.outer.shape[1]
+
+    def parts(home: bool):
         @F.arrow_udf("array<int>")
         def route(vectors: pa.Array) -> pa.Array:
-            odds = router.odds(unit_rows(vectors)) if len(vectors) else np.zeros((0, 1))
-            return pa.array(list(np.argsort(-odds, axis=1, kind="stable")[:, :visits].astype(np.int32)), pa.list_(pa.int32()))
+            size = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+            out = [[]] * len(vectors)  # no parts for a length that only queries have
+            for length in np.unique(size):
+                if length in routers:
+                    first, router = routers[length]
+                    at = np.flatnonzero(size == length)
+                    order = np.argsort(-router.odds(unit_rows(vectors.take(pa.array(at)))), axis=1, kind="stable")
+                    for i, best in zip(at, order[:, : 1 if home else router.visits].astype(np.int32) + first, strict=True):
+                        out[i] = best
+            return pa.array(out, pa.list_(pa.int32()))
 
         return route("embedding")
 
-    same = F.size("embedding") == dim
-    placed = written(rows.where(same).dropDuplicates(["vec_id"]).select("*", parts(1)[0].alias("part")), "placed")
+    placed = written(rows.dropDuplicates(["vec_id"]).select("*", parts(True)[0].alias("part")), "placed")
     sizes = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}  # one row per part
     deals = F.array(*[F.lit(max(1, -(-sizes.get(p, 0) // BLOCK))) for p in range(max(sizes) + 1)])
-    asked = written(asked.where(same).dropDuplicates(["vec_id"]).select("*", parts(router.visits).alias("parts")), "asked")
+    asked = written(asked.dropDuplicates(["vec_id"]).select("*", parts(False).alias("parts")), "asked")
     slots = max(1, -(-asked.count() // QUERIES))
     slot = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(slots)).cast("int").alias("slot")
     dealt = F.get(deals, F.col("part"))

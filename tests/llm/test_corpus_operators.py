@@ -267,6 +267,20 @@ def test_nearest_vectors_recall(vectors):
     assert hits >= 0.9 * 600 and found["query_id"].max() < 900
 
 
+def test_nearest_vectors_of_every_length(spark):
+    r = np.random.default_rng(4)
+    x = {i: r.normal(size=(16, 8, 3)[(i > 0) + (i > 300)]) for i in range(340)}  # one of 16, 300 of 8, 39 of 3
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in x.items()], "vec_id long, embedding array<double>")
+    asked = table.where("vec_id % 10 = 0").union(spark.createDataFrame([(999, [1.0, 2.0])], table.schema))
+    found = nearest_vectors.search(table, asked).toPandas()
+    assert Counter(found["query_id"]) == {i: 5 for i in range(10, 340, 10)}
+    hits = 0
+    for i in range(10, 340, 10):
+        cosine = {j: v @ x[i] / np.linalg.norm(v) for j, v in x.items() if len(v) == len(x[i]) and j != i}
+        hits += len(set(sorted(cosine, key=cosine.get)[-5:]) & set(found[found["query_id"] == i]["vec_id"]))
+    assert hits >= 0.9 * len(found)
+
+
 def test_classifiers_on_held_out_documents(spark):
     r = random.Random(5)
     speak = {"aa": ["lor", "mi", "tas"], "bb": ["zug", "krü", "pft"]}
