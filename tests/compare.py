@@ -27,7 +27,8 @@ def norm(v):
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        # Sums of large doubles differ in their last digits by the order of addition.
+        return None if math.isnan(v) else round(float(f"{v:.12g}"), 9)
     if isinstance(v, int):
         return float(v)
     if isinstance(v, (list, tuple)):
