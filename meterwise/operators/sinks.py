@@ -11,7 +11,9 @@ rerunning after a crash between append and checkpoint, adds nothing.
 from __future__ import annotations
 
 import re
+import uuid
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,11 +127,28 @@ def route_by_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("period_year", year).withColumn("period_month", month)
 
 
+def written_once(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame | None:
+    """The rows stored in ``folder``; if a write of it never committed, ``rows`` are written first.
+
+    Every attempt has a folder of its own and readers take one that committed,
+    so a repeated write changes nothing and nothing is deleted.
+    """
+    attempts = committed_children(spark, folder)
+    if not attempts:
+        if rows is None:
+            return None
+        attempts = [f"attempt={uuid.uuid4().hex[:12]}"]
+        rows.write.mode("error").parquet(f"{folder}/{attempts[0]}")
+    return spark.read.parquet(f"{folder}/{attempts[0]}")
+
+
 class ProfileTable:
     """The wide profile table, partitioned by billing year and month.
 
     Rows live in ``version=N`` folders: appends add to the newest complete one,
     and a rebuild writes the next, which readers see once it is complete.
+    Corrected rows are stored apart, as numbered revisions of a version, and
+    take the place of the version's own rows when it is read. ``compact`` merges them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -144,30 +163,60 @@ class ProfileTable:
 
     def exists(self) -> bool:
         """Whether there are stored rows, also those of an append that was stopped while it committed."""
+        return self._has_files() or bool(self.revisions())
+
+    def _has_files(self) -> bool:
         return any(name.startswith(PERIOD[0]) for name in child_folders(self.spark, self.path))
 
-    def read(self) -> DataFrame:
-        if not self.exists():
+    def _files(self) -> DataFrame:
+        """The current version's own rows, without its revisions."""
+        if not self._has_files():
             return self.spark.createDataFrame([], PROFILE)
         return self.spark.read.schema(PROFILE).parquet(self.path).select(*PROFILE_COLUMNS)
 
+    @property
+    def _revised(self) -> str:
+        return f"{self.base}/revisions/{self.path.rpartition('/')[2]}"
+
+    def revisions(self) -> list[int]:
+        """Numbers of the current version's revisions, also of those that didn't commit."""
+        return sorted(int(name.partition("=")[2]) for name in child_folders(self.spark, self._revised))
+
+    def changes(self) -> DataFrame | None:
+        """The newest revision of every revised row, or None without any."""
+        found = []
+        for number in self.revisions():
+            rows = written_once(self.spark, f"{self._revised}/revision={number}")
+            if rows is not None:
+                found.append(rows.select(*PROFILE_COLUMNS, F.lit(number).alias("revision")))
+        if not found:
+            return None
+        newest = F.max_by(F.struct(*PROFILE_COLUMNS), "revision").alias("row")
+        return reduce(DataFrame.unionByName, found).groupBy("meter_id", "ts").agg(newest).select("row.*")
+
+    def read(self) -> DataFrame:
+        changes = self.changes()
+        if changes is None:
+            return self._files()
+        return self._files().join(changes.select("meter_id", "ts"), ["meter_id", "ts"], "left_anti").select(
+            *PROFILE_COLUMNS
+        ).unionByName(changes)
+
     def keys_between(self, lo: datetime, hi: datetime) -> DataFrame:
         """``(meter_id, ts)`` already stored with ``lo`` minus a minute <= ts <= ``hi``.
 
         The periods those times bill to are listed as literals, so only their
         folders are read, and the time range prunes row groups inside them.
         """
-        if not self.exists():
-            return self.spark.createDataFrame([], "meter_id BIGINT, ts TIMESTAMP_NTZ")
         lower = lo.replace(second=0, microsecond=0)
         cond = F.lit(False)
         for year, month in billing_periods(lower, hi):
             cond = cond | ((F.col("period_year") == year) & (F.col("period_month") == month))
-        return (
-            self.spark.read.schema(PROFILE).parquet(self.path)
-            .where(cond & F.col("ts").between(ntz(lower), ntz(hi)))
-            .select("meter_id", "ts")
-        )
+        stored = self._files()
+        changes = self.changes()
+        if changes is not None:
+            stored = stored.unionByName(changes)
+        return stored.where(cond & F.col("ts").between(ntz(lower), ntz(hi))).select("meter_id", "ts")
 
     def append(self, batch: DataFrame, lo: datetime, hi: datetime) -> DataFrame:
         """Append rows whose ``(meter_id, ts)`` is not stored yet, and return them.
@@ -192,17 +241,22 @@ class ProfileTable:
         path = f"{self.base}/version={max(numbers, default=0) + 1}"
         self._write(rows.repartitionByRange(*PERIOD, "ts", "meter_id"), "error", path)
 
-    def replace_rows(self, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of those with the same ``(meter_id, ts)``; add the others.
+    def revise(self, rows: DataFrame, revision: int | None = None) -> DataFrame:
+        """Put ``rows`` in the place of those with the same ``(meter_id, ts)``, add the others, and return them.
 
-        All other rows stay as they are. They are copied into a new version, so
-        readers see either all of the change or none; without rows nothing is written.
+        Only the given rows are written, all in one step. They count as the given
+        revision, by default the next; the highest one of a row is valid. Writing a revision
+        again changes nothing.
         """
-        if rows.isEmpty():
-            return
-        rows = rows.select(*PROFILE_COLUMNS)
-        others = self.read().join(rows.select("meter_id", "ts"), ["meter_id", "ts"], "left_anti")
-        self.rebuild(others.select(*PROFILE_COLUMNS).unionByName(rows))
+        if revision is None:
+            revision = max(self.revisions(), default=-1) + 1
+        rows = rows.select(*PROFILE_COLUMNS).hint("rebalance").sortWithinPartitions("ts", "meter_id")
+        return written_once(self.spark, f"{self._revised}/revision={revision}", rows)
+
+    def compact(self) -> None:
+        """Merge the revisions into a new version, so that reading the table needs no merging."""
+        if self.revisions():
+            self.rebuild(self.read())
 
     def _write(self, rows: DataFrame, mode: str, path: str) -> None:
         # Files sorted by time within their period, so later range reads skip row groups.

@@ -1,22 +1,19 @@
 """The interval sync driven by readings arriving as a stream.
 
-Each micro-batch is first landed under ``landed/batch_id=N/attempt=<id>``.
-A replayed batch whose landing already committed is skipped, and readers take
-one committed attempt per batch, so every batch lands exactly once and
-nothing is ever deleted. The sync then
+Each micro-batch is first landed, exactly once (see ``landing``). The sync then
 runs for every quarter-hour tick whose readings have all arrived: readings
 stream in arrival order, so once a reading received after a tick has landed,
 nothing more can arrive for it. A tick's run sees only readings received at
 or before it, uses that tick's cut-off and resumes from the checkpoints the
 previous tick saved. Progress (the last tick run) is saved after every tick,
 so a restart resumes where the stream stopped without duplicates or loss.
+A run opens only the batches that have readings in the meters' windows.
 Rows once written are never revised: readings arriving after their slot was
 loaded are not loaded.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterwise.functions import ntz
-from meterwise.operators.sinks import SnapshotTable, child_folders, committed_children
+from meterwise.operators.sinks import SnapshotTable
+from meterwise.operators.windows import plan_windows
 from meterwise.plans.sync import SyncStore, run_sync
-from meterwise.schemas import READINGS
 from meterwise.settings import SyncSettings
+from meterwise.streaming.landing import LandedReadings
 
 
 class StreamSync:
@@ -53,7 +51,7 @@ class StreamSync:
         self.settings = settings
         self.first_tick = first_tick
         self.last_tick = last_tick
-        self.landed_path = f"{self.root}/landed"
+        self.landed = LandedReadings(spark, f"{self.root}/landed")
         self._done: datetime | None = None
         self._done_known = False
 
@@ -74,35 +72,18 @@ class StreamSync:
             tick += self.settings.slot
         return found
 
-    def landed_paths(self) -> list[str]:
-        paths = []
-        for batch in child_folders(self.spark, self.landed_path):
-            attempts = committed_children(self.spark, f"{self.landed_path}/{batch}")
-            if attempts:
-                paths.append(f"{self.landed_path}/{batch}/{attempts[0]}")
-        return paths
-
-    def landed(self) -> DataFrame:
-        paths = self.landed_paths()
-        if not paths:
-            return self.spark.createDataFrame([], READINGS)
-        return self.spark.read.schema(READINGS).parquet(*paths)
-
     def run_tick(self, tick: datetime) -> None:
-        visible = self.landed().where(F.col("received_at") <= ntz(tick))
-        run_sync(self.store, visible, self.meters, self.codes, self.settings.at(tick))
+        settings = self.settings.at(tick)
+        windows = plan_windows(self.meters, self.store.checkpoints(), settings)
+        visible = self.landed.within(windows).where(F.col("received_at") <= ntz(tick))
+        run_sync(self.store, visible, self.meters, self.codes, settings)
         self.progress.write(self.spark.createDataFrame([(tick,)], "tick TIMESTAMP_NTZ"))
         self._done, self._done_known = tick, True
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch, then run every tick it completes."""
-        folder = f"{self.landed_path}/batch_id={batch_id}"
-        if not committed_children(self.spark, folder):
-            attempt = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
-            batch.select(*READINGS.fieldNames()).write.mode("error").parquet(attempt)
         # Ticks due by earlier batches have run: a batch is replayed until all of its ticks have.
-        landed = self.spark.read.schema(READINGS).parquet(f"{folder}/{committed_children(self.spark, folder)[0]}")
-        newest = landed.agg(F.max("received_at")).first()[0]
+        newest = self.landed.land(batch, batch_id).agg(F.max("received_at")).first()[0]
         if newest is None:
             return
         for tick in self.ticks_after(self.last_done(), newest, inclusive=False):

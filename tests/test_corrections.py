@@ -58,7 +58,7 @@ def test_late_readings_change_and_add_rows_once(spark, tmp_path):
     assert (rows[SLOT]["added"], rows[SLOT]["changed"]) == (False, ["v_a"])
     assert rows[second]["added"] and len(rows[second]["changed"]) == 14
 
-    profile.replace_rows(found)
+    profile.revise(found)
     stored = {r["ts"]: (r["i_a"], r["v_a"]) for r in profile.read().collect()}
     assert profile.read().count() == 3
     assert stored == {SLOT: (1, 9), second: (2, 1), third: (1, 1)}
