@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.common import (
@@ -41,6 +41,8 @@ MATCHES = 4
 SLOTS, CHUNK = 1 << 20, 1 << 12
 #: Documents per member that all others are compared with in a round, and most such rounds.
 HUBS, ROUNDS = 4, 6
+#: Members before one that tell whether it is the first that two documents share.
+BEFORE = 4
 _FACTORS = mixed(np.arange(1, WORDS + 2, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -187,6 +189,32 @@ def _candidates(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _first_shared(rows: DataFrame) -> DataFrame:
+    """Pairs ``x, y`` of documents in different groups that can be similar by the members they share.
+
+    Near copies share most of their prefixes, and each shared member would give
+    the pair again. So every row knows the members shortly before it, and a
+    pair that shares one of these is left to that member's row. The first member
+    that two documents share has none before it, so no pair is lost. Documents whose id has several texts
+    keep all their rows.
+    """
+    order = Window.partitionBy("doc_id").orderBy("place")
+    before = F.array_compact(F.array(*[F.lag("member", k).over(order) for k in range(1, BEFORE + 1)]))
+    before = F.when(F.col("several"), F.slice(before, 1, 0)).otherwise(before).alias("before")
+    one = rows.select("member", "doc_id", "n", "place", "group", before).select("member", F.struct("*").alias("one"))
+    n, m = F.col("one.n"), F.col("two.n")
+    both = F.ceil((n + m) * PERCENT / (100 + PERCENT))
+    pairs = one.join(one.withColumnRenamed("one", "two"), "member").where("one.doc_id < two.doc_id and one.group != two.group")
+    first = pairs.where(F.least(n - F.col("one.place"), m - F.col("two.place")) >= both)
+    met = first.where(~F.arrays_overlap("one.before", "two.before"))
+    met = met.select(F.col("one.doc_id").alias("x"), F.col("two.doc_id").alias("y")).distinct()
+    # Of these, the pairs that share as many members as their prefixes call for.
+    prefixes = rows.groupBy("doc_id").agg(F.collect_set("member").alias("members"), F.min("need").alias("need"))
+    left, right = prefixes.toDF("x", "xs", "x_need"), prefixes.toDF("y", "ys", "y_need")
+    enough = F.size(F.array_intersect("xs", "ys")) >= F.least("x_need", "y_need")
+    return met.join(left, "x").join(right, "y").where(enough).select("x", "y")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Each document's set size and group: ``doc_id, n_shingles, component_id``.
 
@@ -212,8 +240,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null")
     members = _members(known, counts)
     shared = members.groupBy("member").agg(F.count("*").alias("docs")).where("docs > 1").select("member")
-    alone = copies.where("doc_id = first").select("doc_id").distinct()
-    found = written(members.join(shared, "member").join(alone, "doc_id", "left_semi"), "shared-members")
+    texts = copies.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("first")).alias("own"), (F.count("*") > 1).alias("several"))
+    found = written(members.join(shared, "member").join(texts.where("own").drop("own"), "doc_id"), "shared-members")
     most = found.count()
     near, poor = None, False
     for turn in range(ROUNDS + 1):
@@ -240,12 +268,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         left = apart.agg(F.sum(F.col("docs") * (F.col("docs") - 1) / 2)).first()[0] or 0
         done = turn == ROUNDS or left <= most or poor
         if done:
-            one = one.join(apart.select("member"), "member", "left_semi")
-            pairs = one.join(one.withColumnRenamed("one", "two"), "member").where("one.doc_id < two.doc_id")
+            candidates = _first_shared(rows.join(apart.select("member"), "member", "left_semi"))
         else:
             # The same few documents stand for many members, and meet all others there.
-            pairs = one.join(apart, "member").select("member", "one", F.explode("hubs").alias("two"))
-        tried = written(_candidates(pairs), "pairs")
+            candidates = _candidates(one.join(apart, "member").select("member", "one", F.explode("hubs").alias("two")))
+        tried = written(candidates, "pairs")
         new = _similar(tried, known)
         near = new if near is None else near.union(new)
         if done:
