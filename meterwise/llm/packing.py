@@ -1,10 +1,10 @@
 """Pack documents into training sequences of equal length.
 
-Documents become token ids and are cut into pieces. The Karmarkar-Karp method
-then shares the pieces of a group out among as few sequences as could hold
-them: it keeps merging the two partial partitions with the largest imbalance,
-the fullest sequence of one with the emptiest of the other, so that imbalances
-cancel and all sequences end up nearly equal. If one is still too long, the
+Documents become token ids; only those longer than a sequence are cut into
+pieces. The Karmarkar-Karp method then shares the pieces of a group out among as
+few sequences as could hold them: it keeps merging the two partial partitions
+with the largest imbalance, the fullest sequence of one with the emptiest of the
+other, so that imbalances cancel and all sequences end up nearly equal. If one is still too long, the
 group gets one sequence more.
 """
 
@@ -23,15 +23,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer, pre_tokenizers
+from tokenizers import Encoding, Tokenizer
 
 from meterwise.llm.common import documents, written
 
 CAPACITY = 2048
-#: Longest piece that the rest of a document is cut into, once full sequences are taken.
-PIECE = 1024
-#: One document in FINE_SHARE, chosen by its ids, gives pieces this short: they level the sequences.
-FINE, FINE_SHARE = 32, 8
+#: One long document in FINE_SHARE, chosen by its ids, gives its rest in pieces this short: they level the sequences.
+FINE, FINE_SHARE = 32, 4
 #: Sequences that one group is packed into, about; groups are packed independently.
 GROUP = 128
 END = 1
@@ -39,6 +37,11 @@ END = 1
 REMEMBERED = 250_000
 
 
+#: Byte-level models write a byte as a visible character: its own Latin-1 one or, for all others, the next from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+SYMBOLS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+
+
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit values, remembering words seen before.
 
@@ -62,8 +65,7 @@ class WordEncoder:
         )
         if self.by_word:
             self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
-            self.part = Tokenizer(self.whole.model)
-            self.part.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self.model = self.whole.model
 
     def ids(self, text: str) -> bytes:
         if not self.by_word:
@@ -85,10 +87,11 @@ class WordEncoder:
                 simple[word] = [low] if low.isalpha() else self.pattern.findall(low)
             else:
                 words[word] = _packed(self.whole.encode(word, add_special_tokens=False))
-        fresh = list(self.parts.missing({p for found in simple.values() for p in found}))
-        parts = self.parts.recent
-        for part, encoded in zip(fresh, self.part.encode_batch_fast(fresh), strict=True):
-            parts[part] = _packed(encoded)
+        fresh = self.parts.missing({p for found in simple.values() for p in found})
+        parts, tokenize = self.parts.recent, self.model.tokenize
+        for part in fresh:
+            symbols = part if part.isascii() else part.encode().decode("latin-1").translate(SYMBOLS)
+            parts[part] = array("I", [token.id for token in tokenize(symbols)]).tobytes()
         for word, found in simple.items():
             words[word] = b"".join([parts[p] for p in found]) if len(found) != 1 else parts[found[0]]
 
@@ -114,16 +117,15 @@ def _packed(encoded: Encoding) -> bytes:
     return array("I", encoded.ids).tobytes()
 
 
-def cuts(n: int, capacity: int, piece: int) -> list[tuple[int, int]]:
-    """Starts and lengths of a document's pieces: full sequences first, then even ones of ``piece`` or less."""
-    full = n // capacity
-    out = [(i * capacity, capacity) for i in range(full)]
-    rest = n - full * capacity
-    if rest:
-        parts = -(-rest // piece)
-        edges = [full * capacity + rest * i // parts for i in range(parts + 1)]
-        out += [(a, b - a) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    return out
+def cuts(n: int, capacity: int, fine: bool) -> list[tuple[int, int]]:
+    """Starts and lengths of a document's pieces.
+
+    A document that fits into a sequence stays whole. A longer one fills sequences
+    first; its rest is one piece or, if ``fine``, many short ones.
+    """
+    full = n - n % capacity
+    step = FINE if fine and full else capacity
+    return [(i, capacity) for i in range(0, full, capacity)] + [(i, min(step, n - i)) for i in range(full, n, step)]
 
 
 def token_pieces(text: Column, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> Column:
@@ -143,7 +145,7 @@ def token_pieces(text: Column, tokenizer: str, capacity: int = CAPACITY, with_id
                 data = encoder.ids(text.as_py() or "") + last
                 n = len(data) // 4
                 fine = zlib.crc32(data) % FINE_SHARE == 0
-                for start, length in cuts(n, capacity, FINE if fine else PIECE):
+                for start, length in cuts(n, capacity, fine):
                     part = data[4 * start : 4 * (start + length)]
                     for column, value in zip(columns, (start, length, zlib.crc32(part), n), strict=True):
                         column.append(value)
