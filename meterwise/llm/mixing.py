@@ -93,7 +93,7 @@ def mix(
     weights = cycled_weights(sizes) if weights is None else weights.select("source", F.col("weight").cast("double"))
     given = weights.withColumnRenamed("source", "_source")
     sizes = fill(sizes.join(given, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"), share, max_epochs)
-    times = F.coalesce(F.floor(F.col("target") / F.col("source_size") + 1e-9), F.lit(0))
+    times = F.coalesce(F.floor(F.try_divide("target", "source_size") + 1e-9), F.lit(0))
     sizes = sizes.select(
         F.col("source").alias("_source"), "source_size", "target", times.alias("_times"),
         F.round(F.col("target") - times * F.col("source_size")).cast("long").alias("_extra"),
@@ -120,8 +120,8 @@ def repeated(mixed: DataFrame) -> DataFrame:
     A partial reading keeps the text up to the last word taken. Documents
     without words are kept once, as they cost nothing.
     """
-    times = F.floor(F.col("taken") / F.col("size")).cast("int")
-    rest = (F.col("taken") % F.col("size")).cast("int")
+    times = F.floor(F.try_divide("taken", "size")).cast("int")
+    rest = F.try_mod("taken", "size").cast("int")
     # Pieces are words with the white space after them; one before the first word is a piece too.
     pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
