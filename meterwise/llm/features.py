@@ -4,17 +4,35 @@ from __future__ import annotations
 
 import numpy as np
 
-from meterwise.llm.common import _LOWER, mixed, span_hashes, sums_before, words
+from meterwise.llm.common import _LOWER, span_hashes, sums_before, words
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
-def ngram_buckets(data: np.ndarray, offsets: np.ndarray, n: int, bits: int, lower: bool) -> np.ndarray:
-    """The bucket of the n bytes from each position on; where a text ends sooner, the last bucket + 1."""
-    data = (_LOWER[data] if lower else data).astype(np.uint32)
-    h = np.full(len(data), n, np.uint32)
+def characters(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 texts as one number per character, and the rows' offsets in characters.
+
+    ``lower`` makes A to Z equal to a to z.
+    """
+    data = _LOWER[data] if lower else data
+    inner = (data & 0xC0) == 0x80  # bytes that continue a character
+    out = data.astype(np.uint32)
+    if not inner.any():
+        return out, offsets
+    starts = np.flatnonzero(~inner)
+    out, at = out[starts], np.arange(len(starts))
+    for k in range(1, 4):
+        at = at[starts[at] + k < len(data)]
+        at = at[inner[starts[at] + k]]
+        out[at] |= data[starts[at] + k].astype(np.uint32) << np.uint32(8 * k)
+    return out, np.searchsorted(starts, offsets)
+
+
+def ngram_buckets(chars: np.ndarray, offsets: np.ndarray, n: int, bits: int) -> np.ndarray:
+    """The bucket of the n characters from each one on; where a text ends sooner, the last bucket + 1."""
+    h = np.full(len(chars), n, np.uint32)
     for k in range(n):
-        h[: len(data) - k] = (h[: len(data) - k] ^ data[k:]) * _MULTIPLIER
+        h[: len(chars) - k] = (h[: len(chars) - k] ^ chars[k:]) * _MULTIPLIER
         h ^= h >> np.uint32(15)
     out = (h >> np.uint32(32 - bits)).astype(np.int64)
     ends = offsets[1:]
@@ -38,6 +56,3 @@ def word_buckets(data: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.n
     same = np.flatnonzero(h[1:] == h[:-1]) + 1
     out[np.setdiff1d(same, rows, assume_unique=False)] = 0
     return out, rows
-
-
-__all__ = ["mixed", "ngram_buckets", "word_buckets"]

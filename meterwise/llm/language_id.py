@@ -1,6 +1,6 @@
 """Identify a text's language with sparse logistic regression on character n-grams.
 
-Features are hashed n-grams of the text's bytes, weighted by TF-IDF. A
+Features are hashed n-grams of the text's characters, weighted by TF-IDF. A
 multinomial logistic regression learns them with the follow-the-regularised-
 leader method, whose elastic-net penalty keeps most weights at exactly zero.
 A temperature fitted on documents set aside calibrates the probabilities.
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.common import documents, held_out, row_sums, text_blocks
-from meterwise.llm.features import ngram_buckets
+from meterwise.llm.features import characters, ngram_buckets
 
 #: Most documents of each language that training reads.
 SAMPLE = 800
@@ -30,9 +30,10 @@ ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.05, 0.1
 SCALE = 20.0
 
 
-def _buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    for k, n in enumerate(NGRAMS):
-        yield ngram_buckets(data, offsets, n, BITS, True) + k * SIZE
+def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[Iterator[np.ndarray], np.ndarray]:
+    """The features that start at each character, one array per n-gram length, and the rows' offsets in them."""
+    chars, at = characters(data, offsets, lower=True)
+    return (ngram_buckets(chars, at, n, BITS) + k * SIZE for k, n in enumerate(NGRAMS)), at
 
 
 def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -47,8 +48,9 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0)):
                 texts += len(offsets) - 1
-                groups = list(_buckets(data, offsets))
-                for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+                groups, at = _buckets(data, offsets)
+                groups = list(groups)
+                for a, b in zip(at[:-1], at[1:], strict=True):
                     seen = np.zeros(len(found), bool)
                     for group in groups:
                         seen[group[a:b]] = True
@@ -77,9 +79,10 @@ class LanguageModel:
 
     def odds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         total, norm = 0.0, 0.0
-        for buckets in _buckets(data, offsets):
-            total = total + row_sums(self.weights[buckets], offsets)
-            norm = norm + row_sums(self.idf[buckets], offsets)
+        groups, at = _buckets(data, offsets)
+        for buckets in groups:
+            total = total + row_sums(self.weights[buckets], at)
+            norm = norm + row_sums(self.idf[buckets], at)
         return SCALE * total / np.maximum(norm, 1e-9)[:, None] + self.bias
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +118,7 @@ def train(texts: list[str], labels: list[str], idf: np.ndarray, epochs: int = 4,
     features = {}
     for i in used:
         _, data, offsets = next(text_blocks(pa.array([texts[i]])))
-        ids, counts = np.unique(np.concatenate(list(_buckets(data, offsets))), return_counts=True)
+        ids, counts = np.unique(np.concatenate(list(_buckets(data, offsets)[0])), return_counts=True)
         x = counts * idf[ids]
         features[i] = ids, SCALE * x / max(x.sum(), 1e-9)
     for epoch in range(epochs):

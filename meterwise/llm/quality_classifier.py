@@ -12,19 +12,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm.common import documents, held_out, row_sums, text_blocks
-from meterwise.llm.features import ngram_buckets, word_buckets
+from meterwise.llm.features import characters, ngram_buckets, word_buckets
 
 #: Most labelled documents of each class that training reads.
 SAMPLE = 2500
 THRESHOLD = 0.3
 BITS, DIM = 17, 8
-#: Lengths of the character n-grams, in bytes.
+#: Lengths of the character n-grams.
 NGRAMS = (2, 3, 4)
 
 
@@ -44,9 +43,10 @@ class QualityModel:
         out = []
         for _, data, offsets in text_blocks(texts):
             total = np.zeros(len(offsets) - 1)
+            chars, at = characters(data, offsets)
             for k, n in enumerate(NGRAMS):
-                sums = row_sums(self.weights[k][ngram_buckets(data, offsets, n, BITS, False)], offsets)
-                total += sums / np.maximum(1, np.diff(offsets) - n + 1)
+                sums = row_sums(self.weights[k][ngram_buckets(chars, at, n, BITS)], at)
+                total += sums / np.maximum(1, np.diff(at) - n + 1)
             buckets, rows = word_buckets(data, offsets, BITS)
             total += row_sums(self.weights[-1][buckets], rows) / np.maximum(1, np.diff(rows))
             out.append(1 / (1 + np.exp(-np.clip(total + self.bias, -30, 30))))
@@ -56,7 +56,7 @@ class QualityModel:
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A document's features and their shares; each group's shares add up to 1."""
     _, data, offsets = next(text_blocks(pa.array([text])))
-    groups = [ngram_buckets(data, offsets, n, BITS, False) for n in NGRAMS] + [word_buckets(data, offsets, BITS)[0]]
+    groups = [ngram_buckets(*characters(data, offsets), n, BITS) for n in NGRAMS] + [word_buckets(data, offsets, BITS)[0]]
     ids, shares = [], []
     for k, group in enumerate(groups):
         found, counts = np.unique(group[group < 1 << BITS], return_counts=True)
@@ -121,8 +121,18 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMode
     drawn = [known.where(F.col("quality") == q).orderBy(place, "doc_id").limit(sample) for q in (0, 1)]
     ids = drawn[0].union(drawn[1])  # at most twice the sample: small enough to broadcast
     rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
-    found: pd.DataFrame = rows.toPandas().sort_values("doc_id")
-    return train(found["text"].fillna("").tolist(), found["quality"].to_numpy(int), 0.5 if prior is None else prior)
+    prior = 0.5 if prior is None else prior
+
+    def learn(found: pa.Table) -> pa.Table:
+        found = found.sort_by("doc_id")
+        model = train([t or "" for t in found["text"].to_pylist()], found["quality"].to_numpy().astype(int), prior)
+        return pa.table({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    # The sample is bounded, so one task holds it; the driver gets the weights only.
+    learned = rows.groupBy(F.lit(1).alias("all")).applyInArrow(learn, "weights binary, bias double").first()
+    if learned is None:
+        return train([], np.zeros(0, int), prior)
+    return QualityModel(np.frombuffer(learned["weights"], np.float32).reshape(len(NGRAMS) + 1, -1), learned["bias"])
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -24,6 +25,7 @@ from meterwise.llm import (
     secrets_scan,
 )
 from meterwise.llm.common import components
+from meterwise.llm.features import characters, ngram_buckets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -296,12 +298,53 @@ def test_classifiers_on_held_out_documents(spark):
     found = table.select(
         "*", quality_classifier.quality_score(table["text"], model).alias("score"), language_id.language(table["text"], best).alias("l")
     ).collect()
-    aside = [x for x in found if x["doc_id"] < 1000]
+    aside = [x for x in found if x["doc_id"] < 1000 and zlib.crc32(str(x["doc_id"]).encode()) % 5 == 0]
+    assert len(aside) > 50
     assert np.mean([(x["score"] >= 0.3) == x["quality"] for x in aside]) > 0.97
     assert np.mean([x["l"]["lang_pred"] == x["lang"] for x in aside]) > 0.97
     assert {x["l"]["lang_pred"] for x in found if x["doc_id"] >= 1000} == {"und"}
 
 
+def test_characters_count_once_however_many_bytes_they_have():
+    texts = ["", "aé€😀Z", "é", "abc"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    chars, at = characters(data, offsets, lower=True)
+    assert at.tolist() == [0, 0, 5, 6, 9]
+    assert [int(c).to_bytes(4, "little").rstrip(b"\0").decode() for c in chars] == list("aé€😀zéabc")
+    pairs = ngram_buckets(chars, at, 2, 15)
+    assert (pairs == 1 << 15).tolist() == [False] * 4 + [True, True, False, False, True]
+
+
+def test_mix_of_sources_without_words(spark):
+    rows = [(1, "a b c", "s"), (2, "", "t"), (3, None, "t"), (4, "  ", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(table)
+    assert {(r["doc_id"], r["size"], r["taken"]) for r in mixed.collect()} == {(1, 3, 5), (2, 0, 0), (3, 0, 0), (4, 0, 0)}
+    assert mixing.repeated(mixed).count() == 5
+    assert {r["taken"] for r in mixing.mix(table.where("doc_id > 1")).collect()} == {0}
+
+
+def test_families_of_near_copies_that_no_hub_joins(spark):
+    """Many copies of one made-up text whose changes grow, so that similarity to each other lies around the limit."""
+    r = random.Random(9)
+    words = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(90):
+        changed = list(words)
+        for place in r.sample(range(150), i % 9):
+            changed[place] = f"x{r.random()}"
+        texts.append(" ".join(changed))
+    rows = [(i, t) for i, t in enumerate(texts)] + [(5, texts[44]), (5, "another text of the same id " * 3), (7, texts[7])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = [(i, set(zip(*(t.split()[k:] for k in range(5)), strict=False))) for i, t in rows]
+    links = [(i, j) for i, a in sets for j, b in sets if 100 * len(a & b) >= 75 * len(a | b)]
+    want = groups_of(range(90), links)
+    assert len(set(want.values())) > 10
+    found = ngram_join.similar_documents(table).collect()
+    assert all(x["component_id"] == want[x["doc_id"]] for x in found) and len(found) == len(rows)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
