@@ -7,8 +7,8 @@ of its candidates: with every member more, pairs must share one more before they
 are verified. The estimate comes from a table of hashed counts over all documents.
 
 Groups need no list of all pairs. Documents that share a member are first
-compared with a few of them, which joins most copies at once; only documents
-that are still apart when few pairs are left are paired with each other.
+compared with a few of them, then with more, which joins most copies at once;
+only documents that are still apart when such rounds find little are paired with each other.
 """
 
 from __future__ import annotations
@@ -39,8 +39,10 @@ PERCENT = 75
 MATCHES = 4
 #: Hashed counters, and how many of them are added up together.
 SLOTS, CHUNK = 1 << 20, 1 << 12
-#: Documents per member that all others are compared with in a round, and most such rounds.
-HUBS, ROUNDS = 4, 6
+#: Documents per member that all others are compared with: in the first round, in the second, and how they grow from there.
+HUBS, MORE_HUBS, GROWTH = 4, 64, 64
+#: Rounds go on while at least one in this many compared pairs is similar.
+WORTH = 50
 #: Members before one that tell whether it is the first that two documents share.
 BEFORE = 4
 _FACTORS = mixed(np.arange(1, WORDS + 2, dtype=np.uint64)) | np.uint64(1)
@@ -189,25 +191,31 @@ def _candidates(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _first_shared(rows: DataFrame) -> DataFrame:
+def _first_shared(rows: DataFrame, hubs: int | None = None) -> DataFrame:
     """Pairs ``x, y`` of documents in different groups that can be similar by the members they share.
 
     Near copies share most of their prefixes, and each shared member would give
     the pair again. So every row knows the members shortly before it, and a
     pair that shares one of these is left to that member's row. The first member
-    that two documents share has none before it, so no pair is lost. Documents whose id has several texts
-    keep all their rows.
+    that two documents share has none before it, so no pair is lost. Documents
+    whose id has several texts keep all their rows. ``rows`` has the number of ``docs`` of
+    each member; with ``hubs``, only about so many of them meet all others.
     """
     order = Window.partitionBy("doc_id").orderBy("place")
     before = F.array_compact(F.array(*[F.lag("member", k).over(order) for k in range(1, BEFORE + 1)]))
     before = F.when(F.col("several"), F.slice(before, 1, 0)).otherwise(before).alias("before")
-    one = rows.select("member", "doc_id", "n", "place", "group", before).select("member", F.struct("*").alias("one"))
+    one = rows.select("member", "docs", F.struct("doc_id", "n", "place", "group", before).alias("one"))
     n, m = F.col("one.n"), F.col("two.n")
     both = F.ceil((n + m) * PERCENT / (100 + PERCENT))
-    pairs = one.join(one.withColumnRenamed("one", "two"), "member").where("one.doc_id < two.doc_id and one.group != two.group")
+    two = one.select("member", F.col("one").alias("two"))
+    if hubs:
+        two = one.where(F.pmod(F.xxhash64("one.doc_id", F.lit(hubs)), "docs") < hubs).select("member", F.col("one").alias("two"))
+    pairs = one.join(two, "member").where("one.group != two.group")
+    if not hubs:
+        pairs = pairs.where("one.doc_id < two.doc_id")
     first = pairs.where(F.least(n - F.col("one.place"), m - F.col("two.place")) >= both)
     met = first.where(~F.arrays_overlap("one.before", "two.before"))
-    met = met.select(F.col("one.doc_id").alias("x"), F.col("two.doc_id").alias("y")).distinct()
+    met = met.select(F.least("one.doc_id", "two.doc_id").alias("x"), F.greatest("one.doc_id", "two.doc_id").alias("y")).distinct()
     # Of these, the pairs that share as many members as their prefixes call for.
     prefixes = rows.groupBy("doc_id").agg(F.collect_set("member").alias("members"), F.min("need").alias("need"))
     left, right = prefixes.toDF("x", "xs", "x_need"), prefixes.toDF("y", "ys", "y_need")
@@ -242,42 +250,39 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = members.groupBy("member").agg(F.count("*").alias("docs")).where("docs > 1").select("member")
     texts = copies.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("first")).alias("own"), (F.count("*") > 1).alias("several"))
     found = written(members.join(shared, "member").join(texts.where("own").drop("own"), "doc_id"), "shared-members")
-    most = found.count()
-    near, poor = None, False
-    for turn in range(ROUNDS + 1):
+    near, hubs = None, HUBS
+    while True:
         rows = found.withColumn("group", F.col("doc_id"))
         if near is not None:
             groups = components(near).withColumnRenamed("id", "doc_id")
             rows = found.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
         row = F.struct("doc_id", "n", "need", "place", "group")
         # What is left: members whose documents are in more than one group.
-        hubs = [F.min_by(row, F.xxhash64("doc_id", F.lit(turn * HUBS + k))) for k in range(HUBS)]
+        few = [F.min_by(row, F.xxhash64("doc_id", F.lit(k))) for k in range(HUBS if near is None else 0)]
         apart = written(
             rows.groupBy("member")
-            .agg(
-                F.count("*").alias("docs"),
-                F.min("group").alias("low"),
-                F.max("group").alias("high"),
-                F.array(*hubs).alias("hubs"),
-            )
+            .agg(F.count("*").alias("docs"), F.min("group").alias("low"), F.max("group").alias("high"), F.array(*few).alias("hubs"))
             .where("low != high")
             .select("member", "docs", F.array_distinct("hubs").alias("hubs")),
             "apart",
         )
-        one = rows.select("member", row.alias("one"))
-        left = apart.agg(F.sum(F.col("docs") * (F.col("docs") - 1) / 2)).first()[0] or 0
-        done = turn == ROUNDS or left <= most or poor
-        if done:
-            candidates = _first_shared(rows.join(apart.select("member"), "member", "left_semi"))
-        else:
+        if near is None:
             # The same few documents stand for many members, and meet all others there.
-            candidates = _candidates(one.join(apart, "member").select("member", "one", F.explode("hubs").alias("two")))
+            one = rows.select("member", row.alias("one")).join(apart, "member")
+            candidates = _candidates(one.select("member", "one", F.explode("hubs").alias("two")))
+        else:
+            most = apart.agg(F.max("docs")).first()[0] or 0
+            candidates = _first_shared(rows.join(apart.select("member", "docs"), "member"), hubs if hubs < most else None)
         tried = written(candidates, "pairs")
         new = _similar(tried, known)
-        near = new if near is None else near.union(new)
-        if done:
+        if near is None:
+            near, hubs = new, MORE_HUBS  # a second round always follows
+            continue
+        near = near.union(new)
+        if hubs >= most:  # all pairs were compared
             break
-        poor = 20 * new.count() < tried.count()  # what is still apart mostly belongs apart
+        # What is still apart when a round finds little mostly belongs apart.
+        hubs = hubs * GROWTH if WORTH * new.count() >= tried.count() else most
     links = copies.where("doc_id != first").select(F.col("doc_id").alias("x"), F.col("first").alias("y"))
     groups = components(links.union(near)).withColumnRenamed("id", "doc_id")
     return sizes.join(groups, "doc_id", "left").select(
