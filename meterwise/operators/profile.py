@@ -2,8 +2,8 @@
 
 Two forms are provided.
 
-* The join-tree form follows the source system literally: each channel is
-  widened by self-joins on the exact time, and the channels are chained by left
+* The join-tree form follows the source system literally: the phases of each
+  channel are combined by their exact time, and the channels are chained by left
   joins on the minute. Repeated readings multiply rows. The individual
   pivots, pairs and joins are useful views of their own.
 * The aggregate form is what the sync loads. After exact repeats are collapsed
@@ -15,6 +15,8 @@ Two forms are provided.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,40 +31,43 @@ def _series_pred(channel: str, phase: int | None) -> Column:
     return c & (F.col("phase").isNull() if phase is None else F.col("phase") == F.lit(phase))
 
 
-def _series(window: DataFrame, channel: str, phase: int | None, name: str) -> DataFrame:
-    return window.where(_series_pred(channel, phase)).select("meter_id", "ts", F.col("value").alias(name))
+def _readings_at(window: DataFrame, time: Column, **series: Column) -> DataFrame:
+    """Every combination of one reading per series at the same meter and time, as ``ts``.
+
+    The first series must have a reading; a missing one of the others gives a null.
+    All series are read by one scan and brought together by one shuffle.
+    """
+    first, *others = series
+    wanted = reduce(Column.__or__, series.values())
+    at = window.where(wanted).groupBy("meter_id", time.alias("ts")).agg(
+        *[F.collect_list(F.when(which, F.struct("value"))).alias(name) for name, which in series.items()]
+    )
+    at = at.select("meter_id", "ts", F.explode(first).alias(first), *others)
+    for name in others:
+        at = at.withColumn(name, F.explode_outer(name))
+    return at.select("ts", "meter_id", *[F.col(name)["value"].alias(name) for name in series])
 
 
 def pivot_phases(window: DataFrame, channel: str, prefix: str | None = None) -> DataFrame:
     """Phases 0, 1, 2 of one channel as three columns, anchored on phase 0.
 
-    Phases 1 and 2 join on the exact time of the phase-0 reading, so readings
+    Phases 1 and 2 must have the exact time of the phase-0 reading, so readings
     seconds apart do not pair; ``ts`` is the phase-0 time cut to the minute.
     """
-    prefix = prefix or channel
-    a, b, c = f"{prefix}_a", f"{prefix}_b", f"{prefix}_c"
-    wide = (
-        _series(window, channel, 0, a)
-        .join(_series(window, channel, 1, b), KEY, "left")
-        .join(_series(window, channel, 2, c), KEY, "left")
-    )
-    return wide.select(cut_to_minute("ts").alias("ts"), "meter_id", a, b, c)
-
-
-def _by_minute(window: DataFrame, channel: str, phase: int | None, name: str) -> DataFrame:
-    return _series(window, channel, phase, name).select(cut_to_minute("ts").alias("ts"), "meter_id", name)
+    phases = {f"{prefix or channel}_{x}": _series_pred(channel, p) for p, x in enumerate("abc")}
+    return _readings_at(window, F.col("ts"), **phases).withColumn("ts", cut_to_minute("ts"))
 
 
 def pair_energy(window: DataFrame, imp: str, exp: str) -> DataFrame:
     """Import with export of one energy kind per meter and minute, anchored on import."""
-    return _by_minute(window, imp, None, imp).join(_by_minute(window, exp, None, exp), KEY, "left").select(
-        "ts", "meter_id", imp, exp
-    )
+    series = {name: _series_pred(name, None) for name in (imp, exp)}
+    return _readings_at(window, cut_to_minute("ts"), **series)
 
 
 def power_factor(window: DataFrame) -> DataFrame:
     """The all-phase power factor per meter and minute."""
-    return _by_minute(window, "pf", ALL_PHASES, "pf")
+    rows = window.where(_series_pred("pf", ALL_PHASES))
+    return rows.select(cut_to_minute("ts").alias("ts"), "meter_id", F.col("value").alias("pf"))
 
 
 def join_on_minute(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ One run, for every work-list meter at once:
    duplicating a ``(meter_id, ts)``, then advance the written meters'
    checkpoints.
 
-Checkpoints are computed from the staged batch before the anti-join, so a
+Checkpoints are computed from the whole staged batch, stored before or not, so a
 rerun after a crash between the append and the checkpoint write still
 advances them, and adds no row twice.
 """
@@ -49,10 +49,6 @@ class SyncBatch:
     def rows(self) -> DataFrame:
         return rows_of(self.minutes, self.codes)
 
-    @property
-    def held(self) -> DataFrame:
-        return held_of(self.minutes)
-
 
 def rows_of(minutes: DataFrame, codes: DataFrame) -> DataFrame:
     """Profile rows from a minute table: anchored minutes of meters not held."""
@@ -60,10 +56,6 @@ def rows_of(minutes: DataFrame, codes: DataFrame) -> DataFrame:
     return to_profile(enrich_profile(loaded, codes))
 
 
-def held_of(minutes: DataFrame) -> DataFrame:
-    return minutes.where(F.col("held")).select("meter_id").distinct()
-
-
 def widen(window_readings: DataFrame, accept_corrections: bool = False) -> DataFrame:
     """The minute table of a set of window readings.
 
@@ -89,33 +81,32 @@ def sync_batch(
     return SyncBatch(minutes, windows, stats, codes)
 
 
-def sync_report(windows: DataFrame, rows: DataFrame, held: DataFrame, written: DataFrame) -> DataFrame:
-    """Per-meter outcome: window, rows written, newest time and status.
+def sync_report(windows: DataFrame, minutes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per-meter outcome of a run: window, rows written, newest time and status.
 
-    ``rows`` are the run's profile rows and ``written`` those of them that were
-    not stored before. status is ``up_to_date`` when the window is empty, ``held``
+    ``minutes`` is the run's minute table and ``stored`` the ``meter_id, ts`` that were
+    in the profile before. status is ``up_to_date`` when the window is empty, ``held``
     when the meter had conflicting readings, ``loaded`` when its rows are in the
     table, else ``no_data``.
     """
-    newest = rows.groupBy("meter_id").agg(F.max("ts").alias("max_ts"))
-    counts = written.groupBy("meter_id").agg(F.count(F.lit(1)).alias("rows_written"))
-    flagged = held.select("meter_id").distinct().withColumn("is_held", F.lit(True))
-    return (
-        windows.join(newest, "meter_id", "left")
-        .join(counts, "meter_id", "left")
-        .join(flagged, "meter_id", "left")
-        .select(
-            "meter_id",
-            "lo",
-            "hi",
-            F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
-            "max_ts",
-            F.when(F.col("lo") > F.col("hi"), "up_to_date")
-            .when(F.col("is_held"), "held")
-            .when(F.col("max_ts").isNotNull(), "loaded")
-            .otherwise("no_data")
-            .alias("status"),
-        )
+    known = minutes.join(stored.select("meter_id", "ts", F.lit(True).alias("known")), ["meter_id", "ts"], "left")
+    loaded = F.col("anchored") & ~F.col("held")
+    meters = known.groupBy("meter_id").agg(
+        F.max("held").alias("is_held"),
+        F.max(F.when(loaded, F.col("ts"))).alias("max_ts"),
+        F.count_if(loaded & F.col("known").isNull()).alias("rows_written"),
+    )
+    return windows.join(meters, "meter_id", "left").select(
+        "meter_id",
+        "lo",
+        "hi",
+        F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
+        "max_ts",
+        F.when(F.col("lo") > F.col("hi"), "up_to_date")
+        .when(F.col("is_held"), "held")
+        .when(F.col("max_ts").isNotNull(), "loaded")
+        .otherwise("no_data")
+        .alias("status"),
     )
 
 
@@ -185,9 +176,13 @@ def run_sync(
     batch = rows_of(minutes, codes)
     # Stored rows can only collide within the times that have readings.
     lo, hi = minutes.agg(F.min("ts"), F.max("ts")).first()
-    written = batch if lo is None else store.profile.append(batch, lo, hi)
-    report = sync_report(planned.windows, batch, held_of(minutes), written)
+    stored = minutes.select("meter_id", "ts").where(F.lit(False))
+    if lo is not None:
+        stored = store.profile.keys_between(lo, hi)  # as they are before the append
+        store.profile.append(batch, lo, hi)
+    report = sync_report(planned.windows, minutes, stored)
     if save_checkpoints:
         report = store.reports.read(store.reports.write(report))
-        store.snapshots.write(upsert_checkpoints(checkpoints, batch))
+        newest = report.where("max_ts is not null").select("meter_id", F.col("max_ts").alias("ts"))
+        store.snapshots.write(upsert_checkpoints(checkpoints, newest))
     return SyncRun(batch, report)

@@ -19,6 +19,7 @@ from meterwise.operators import profile
 from meterwise.operators.corrections import released_meters
 from meterwise.operators.filters import work_list
 from meterwise.operators.masterdata import enrich_profile, master_codes
+from meterwise.operators.quality import dedupe_readings
 from meterwise.operators.sinks import (
     ProfileTable,
     SnapshotTable,
@@ -106,6 +107,13 @@ def _view(fn):
     return job
 
 
+def _latest_window_readings(t: MeterTables, settings: SyncSettings) -> DataFrame:
+    """The window's readings in their latest version, written once: all series are read from there."""
+    path = new_run_folder(t.spark, "latest-readings")
+    dedupe_readings(_window_readings(t, settings)).write.parquet(path)
+    return t.spark.read.parquet(path)
+
+
 pivot_current = _view(profile.pivot_current)
 pivot_voltage = _view(profile.pivot_voltage)
 pivot_angle = _view(profile.pivot_angle)
@@ -113,20 +121,28 @@ pivot_thd_current = _view(profile.pivot_thd_current)
 pivot_thd_voltage = _view(profile.pivot_thd_voltage)
 pair_active_energy = _view(profile.pair_active_energy)
 pair_reactive_energy = _view(profile.pair_reactive_energy)
-join_current_voltage = _view(profile.join_current_voltage)
 join_angle_reactive = _view(profile.join_angle_reactive)
 join_energy_voltage = _view(profile.join_energy_voltage)
 
 
+def join_current_voltage(spark: SparkSession, folder: str, settings: SyncSettings = SAMPLE_RUN) -> DataFrame:
+    """Current rows with the voltage of the same meter and minute; a repeated reading counts once."""
+    return profile.join_current_voltage(_latest_window_readings(MeterTables(spark, folder), settings))
+
+
 def assemble_profile(spark: SparkSession, folder: str, settings: SyncSettings = SAMPLE_RUN) -> DataFrame:
-    """All fourteen measures per anchor row by the nested left-join tree, no meter held."""
-    return profile.assemble_tree(_window_readings(MeterTables(spark, folder), settings))
+    """All fourteen measures per anchor row by the nested left-join tree, no meter held.
+
+    A repeated reading counts once, in its latest version; only readings at
+    different seconds of a minute give several rows.
+    """
+    return profile.assemble_tree(_latest_window_readings(MeterTables(spark, folder), settings))
 
 
 def enrich_profile_rows(spark: SparkSession, folder: str, settings: SyncSettings = SAMPLE_RUN) -> DataFrame:
     """Join-tree rows with the device plant number and the master's customer code."""
     t = MeterTables(spark, folder)
-    rows = profile.assemble_tree(_window_readings(t, settings))
+    rows = profile.assemble_tree(_latest_window_readings(t, settings))
     return enrich_profile(rows, master_codes(t.meter_points, t.customers, t.devices))
 
 
