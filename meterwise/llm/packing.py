@@ -15,7 +15,7 @@ import json
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from unicodedata import is_normalized
 
 import numpy as np
@@ -54,10 +54,11 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
         self.whole = Tokenizer.from_file(path)
-        self.words, self.parts = Memory(), Memory()
-        parts = json.loads(self.whole.to_str())
-        steps = [x["type"] for x in (parts["normalizer"] or {}).get("normalizers", [])]
-        splits = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.words, self.parts = Memory(self._word), Memory(self._part)
+        # Without the vocabulary, which takes long to write out.
+        normalizer, splitter = (json.loads(x.__getstate__()) if x else {} for x in (self.whole.normalizer, self.whole.pre_tokenizer))
+        steps = [x["type"] for x in normalizer.get("normalizers", [])]
+        splits = splitter.get("pretokenizers", [])
         self.by_word = (
             steps == ["NFC", "Replace", "Lowercase"]
             and [x["type"] for x in splits] == ["Split", "ByteLevel"]
@@ -69,48 +70,57 @@ class WordEncoder:
 
     def ids(self, text: str) -> bytes:
         if not self.by_word:
-            return _packed(self.whole.encode(text, add_special_tokens=False))
-        found = text.replace("\n", " ").split(" ")
-        new = self.words.missing(set(found))
-        if new:
-            self._learn(new)
-        return b"".join(map(self.words.recent.__getitem__, found))
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode new words, most of them from parts seen before."""
-        words, simple = self.words.recent, {}
-        for word in new:
-            # Special tokens, rare spaces, loose accents and a sigma that ends a word need the full tokenizer.
-            plain = word.isascii() or ("Σ" not in word and is_normalized("NFC", word))
-            if plain and word.isprintable() and "<|" not in word:
-                low = word.lower()
-                simple[word] = [low] if low.isalpha() else self.pattern.findall(low)
-            else:
-                words[word] = _packed(self.whole.encode(word, add_special_tokens=False))
-        fresh = self.parts.missing({p for found in simple.values() for p in found})
-        parts, tokenize = self.parts.recent, self.model.tokenize
-        for part in fresh:
-            symbols = part if part.isascii() else part.encode().decode("latin-1").translate(SYMBOLS)
-            parts[part] = array("I", [token.id for token in tokenize(symbols)]).tobytes()
-        for word, found in simple.items():
-            words[word] = b"".join([parts[p] for p in found]) if len(found) != 1 else parts[found[0]]
-
-
-class Memory:
-    """Encoded strings: those used lately, and an older half that is dropped when the first is full."""
-
-    def __init__(self) -> None:
-        self.recent: dict[str, bytes] = {}
+            return self._whole(text)
+        self.words.trim()
+        self.parts.trim()
+        if _is_plain(text):
+            return b"".join(map(self.words.__getitem__, text.lower().replace("\n", " ").split(" ")))
+        words = text.replace("\n", " ").split(" ")
+        return b"".join([self.words[w.lower()] if _is_plain(w) else self._whole(w) for w in words])
+
+    def _word(self, word: str) -> bytes:
+        """A lower-case word, from its parts unless it is all letters."""
+        if word.isalpha():
+            return self._part(word)
+        if not word.isprintable():  # rare spaces
+            return self._whole(word)
+        return b"".join([self.words[p] if p.isalpha() else self.parts[p] for p in self.pattern.findall(word)])
+
+    def _whole(self, text: str) -> bytes:
+        return _packed(self.whole.encode(text, add_special_tokens=False))
+
+    def _part(self, part: str) -> bytes:
+        symbols = part if part.isascii() else part.encode().decode("latin-1").translate(SYMBOLS)
+        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
+
+
+def _is_plain(text: str) -> bool:
+    """Whether the text can be lower-cased and split: no special tokens, loose accents or sigmas that may end a word."""
+    return "<|" not in text and (text.isascii() or ("Σ" not in text and is_normalized("NFC", text)))
+
+
+class Memory(dict):
+    """Encoded strings. One that is missing is encoded when it is asked for.
+
+    Those used lately are at hand; ``trim`` makes them the older half, which is
+    asked before encoding anew, when they have become many.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
         self.older: dict[str, bytes] = {}
 
-    def missing(self, wanted: set[str]) -> set[str]:
-        """What neither half holds; all else that is wanted is in ``recent`` afterwards."""
-        new = wanted.difference(self.recent)
-        if len(self.recent) + len(new) > REMEMBERED:
-            self.recent, self.older, new = {}, self.recent, wanted
-        known = {x: self.older[x] for x in new if x in self.older}
-        self.recent.update(known)
-        return new.difference(known)
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.encode(key)
+        self[key] = found
+        return found
+
+    def trim(self) -> None:
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
 
 
 def _packed(encoded: Encoding) -> bytes:
