@@ -40,7 +40,7 @@ MATCHES = 4
 #: Hashed counters, and how many of them are added up together.
 SLOTS, CHUNK = 1 << 20, 1 << 12
 #: Documents per member that all others are compared with: in the first round, in the second, and how they grow from there.
-HUBS, MORE_HUBS, GROWTH = 4, 64, 64
+HUBS, MORE_HUBS, GROWTH = 4, 64, 8
 #: Rounds go on while at least one in this many compared pairs is similar.
 WORTH = 50
 #: Members before one that tell whether it is the first that two documents share.
