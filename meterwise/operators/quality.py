@@ -20,9 +20,11 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Reading keys sent more than once: copies, distinct values and arrival span.
 
     A null value counts as one value of its own; a null phase matches a null phase.
+    Copies meet by meter and time, so that versions are counted without a second shuffle.
     """
     return (
-        readings.groupBy(*KEY)
+        readings.repartition("meter_id", "ts")
+        .groupBy(*KEY)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             (F.countDistinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("versions"),
