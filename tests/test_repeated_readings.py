@@ -11,7 +11,7 @@ from meterwise.operators import profile
 from tests.builders import d, readings
 
 AT = T(2024, 1, 1, 9, 30)
-PHASES = {"pivot_current": "i", "pivot_angle": "ang", "pivot_thd_current": "thdi", "pivot_thd_voltage": "thdv"}
+PHASES = {"pivot_current": "i", "pivot_voltage": "v", "pivot_angle": "ang", "pivot_thd_current": "thdi", "pivot_thd_voltage": "thdv"}
 SERIES = {name: [(channel, p) for p in range(3)] for name, channel in PHASES.items()}
 
 
