@@ -14,6 +14,7 @@ AT = T(2024, 1, 1, 9, 30)
 PHASES = {"pivot_current": "i", "pivot_voltage": "v", "pivot_angle": "ang", "pivot_thd_current": "thdi", "pivot_thd_voltage": "thdv"}
 SERIES = {name: [(channel, p) for p in range(3)] for name, channel in PHASES.items()} | {
     "join_angle_reactive": [("ang", 0), ("ang", 1), ("ang", 2), ("kvarh_imp", None), ("kvarh_exp", None)],
+    "join_energy_voltage": [("kwh_imp", None), ("kwh_exp", None), ("v", 0), ("v", 1), ("v", 2)],
 }
 
 
