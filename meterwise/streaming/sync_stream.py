@@ -7,7 +7,8 @@ nothing more can arrive for it. A tick's run sees only readings received at
 or before it, uses that tick's cut-off and resumes from the checkpoints the
 previous tick saved. Progress (the last tick run) is saved after every tick,
 so a restart resumes where the stream stopped without duplicates or loss.
-A run opens only the batches that have readings in the meters' windows.
+A run opens only the batches that have readings in the meters' windows, and
+reads no meter again that it knows to be held.
 Rows once written are never revised: readings arriving after their slot was
 loaded are not loaded.
 """
@@ -72,11 +73,25 @@ class StreamSync:
             tick += self.settings.slot
         return found
 
+    def _held(self, windows: DataFrame) -> DataFrame:
+        """The windows of meters that stay held, whatever has arrived for them since.
+
+        Landed readings never change, so a window that still starts where it did when the
+        last run held its meter has the same conflict in it.
+        """
+        last = self.store.reports.read()
+        if last is None:
+            return windows.where(F.lit(False))
+        held = last.where("status = 'held'").select("meter_id", "lo")
+        return windows.join(held, ["meter_id", "lo"], "left_semi")
+
     def run_tick(self, tick: datetime) -> None:
         settings = self.settings.at(tick)
         windows = plan_windows(self.meters, self.store.checkpoints(), settings)
-        visible = self.landed.within(windows).where(F.col("received_at") <= ntz(tick))
-        run_sync(self.store, visible, self.meters, self.codes, settings)
+        held = self.store.stage(self._held(windows), "held")
+        due = self.store.stage(windows.join(held, "meter_id", "left_anti"), "due")
+        visible = self.landed.within(due).where(F.col("received_at") <= ntz(tick))
+        run_sync(self.store, visible, due, self.codes, settings, held=held)
         self.progress.write(self.spark.createDataFrame([(tick,)], "tick TIMESTAMP_NTZ"))
         self._done, self._done_known = tick, True
 
