@@ -64,13 +64,18 @@ class LandedReadings:
         none = self.spark.createDataFrame([], "batch_id long, meter_id long, first_ts timestamp_ntz, last_ts timestamp_ntz")
         return reduce(DataFrame.unionByName, [p for p in parts if p is not None], none)
 
-    def batches_within(self, windows: DataFrame) -> list[int]:
-        """The batches with readings inside the windows ``meter_id, lo, hi``."""
+    def batches_within(self, windows: DataFrame, before: int | None = None) -> list[int]:
+        """The batches, or those before a given one, with readings inside the windows ``meter_id, lo, hi``."""
         entries = self.index().join(windows.select("meter_id", "lo", "hi"), "meter_id")
         overlap = (F.col("first_ts") <= F.col("hi")) & (F.col("last_ts") >= F.col("lo"))
+        if before is not None:
+            overlap = overlap & (F.col("batch_id") < before)
         return sorted(r["batch_id"] for r in entries.where(overlap).select("batch_id").distinct().collect())
 
-    def within(self, windows: DataFrame) -> DataFrame:
-        """The readings of all batches that have some inside the windows; others may be among them."""
-        found = [self._batch(n) for n in self.batches_within(windows)]
+    def within(self, windows: DataFrame, before: int | None = None) -> DataFrame:
+        """The readings of all batches, or those before a given one, that have some inside the windows.
+
+        Readings outside the windows may be among them.
+        """
+        found = [self._batch(n) for n in self.batches_within(windows, before)]
         return reduce(DataFrame.unionByName, found, self.spark.createDataFrame([], READINGS))

@@ -18,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterwise.functions import cut_to_minute, ntz
 from meterwise.operators.corrections import latest_rows
+from meterwise.operators.profile import profile_series
 from meterwise.operators.sinks import ProfileTable, SnapshotTable, upsert_checkpoints, written_once
 from meterwise.operators.sizing import sized
-from meterwise.operators.windows import plan_windows
+from meterwise.operators.windows import plan_windows, windowed_extract
 from meterwise.settings import SyncSettings
 from meterwise.streaming.landing import LandedReadings
 
@@ -28,6 +29,16 @@ from meterwise.streaming.landing import LandedReadings
 COMPACTED = 48
 
 
+def _inside(readings: DataFrame, windows: DataFrame) -> DataFrame:
+    """The readings inside the windows that the profile has a measure for."""
+    return windowed_extract(readings.where(profile_series()), windows)
+
+
+def _minutes(readings: DataFrame) -> DataFrame:
+    """The meters and minutes that have readings."""
+    return readings.select("meter_id", cut_to_minute("ts").alias("minute"))
+
+
 class LiveProfile:
     """A profile table under ``root`` that follows a stream of readings in order of arrival.
 
@@ -68,10 +79,21 @@ class LiveProfile:
         last = latest.first()
         return last["clock"] if last["batch_id"] < batch_id else last["before"]
 
-    def _touched(self, readings: DataFrame, windows: DataFrame) -> DataFrame:
-        """Meters and minutes with readings inside the windows."""
-        inside = readings.join(sized(windows), "meter_id").where(F.col("ts").between(F.col("lo"), F.col("hi")))
-        return inside.select("meter_id", cut_to_minute("ts").alias("minute"), F.col("start").alias("lo"), "hi")
+    def _earlier(self, minutes: DataFrame, windows: DataFrame, batch_id: int) -> DataFrame:
+        """What arrived before a batch for the given minutes, inside the windows.
+
+        Most readings are of other meters or times: the span of each meter's minutes
+        rules them out before minutes are compared.
+        """
+        spans = minutes.groupBy("meter_id").agg(F.min("minute").alias("first"), F.max("minute").alias("last"))
+        end = F.col("last") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))
+        bounds = sized(
+            spans.join(windows, "meter_id").select(
+                "meter_id", F.greatest("first", "lo").alias("lo"), F.least(end, "hi").alias("hi")
+            )
+        )
+        near = _inside(self.landed.within(bounds, batch_id), bounds)
+        return near.withColumn("minute", cut_to_minute("ts")).join(minutes, ["meter_id", "minute"], "left_semi").drop("minute")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch and write the rows that it adds or changes."""
@@ -83,18 +105,16 @@ class LiveProfile:
             return
         settings = self.settings.at(clock)
         windows = plan_windows(self.meters, self.initial_checkpoints, settings).select("meter_id", "lo", "hi")
-        windows = windows.withColumn("start", F.col("lo")).where("lo <= hi")
-        touched = self._touched(arrived, windows)
+        windows = sized(windows.where("lo <= hi"))
+        new = _inside(arrived, windows)
+        touched = _minutes(new)
         if before is not None and settings.cutoff > self.settings.at(before).cutoff:
             # Readings that arrived before the clock reached their interval.
             after = ntz(self.settings.at(before).cutoff) + F.expr("INTERVAL '0.000001' SECOND")
             due = windows.withColumn("lo", F.greatest("lo", after)).where("lo <= hi")
-            touched = touched.union(self._touched(self.landed.within(due), due))
+            touched = touched.union(_minutes(_inside(self.landed.within(due, batch_id), due)))
         minutes = written_once(self.spark, f"{self.root}/touched/batch_id={batch_id}", touched.distinct())
-        minute = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))
-        spans = minutes.groupBy("meter_id").agg(F.min("minute").alias("lo"), (F.max("minute") + minute).alias("hi"))
-        found = self.landed.within(spans).withColumn("minute", cut_to_minute("ts")).join(minutes, ["meter_id", "minute"])
-        rows = latest_rows(found.where(F.col("ts").between(F.col("lo"), F.col("hi"))).drop("minute", "lo", "hi"), self.codes)
+        rows = latest_rows(new.unionByName(self._earlier(minutes, windows, batch_id)), self.codes)
         written = self.profile.revise(rows, batch_id)
         self.snapshots.write(upsert_checkpoints(self.checkpoints(), written))
         if len(self.profile.revisions()) >= COMPACTED:

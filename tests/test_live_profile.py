@@ -103,6 +103,17 @@ def test_only_batches_with_readings_inside_the_windows_are_opened(spark, tmp_pat
     assert landed.within(windows).count() == 2 * 23
 
 
+def test_a_batch_is_compared_only_with_those_before_it(spark, tmp_path):
+    run, opened = live(spark, tmp_path), []
+    find = run.landed.batches_within
+    run.landed.batches_within = lambda *a, **k: opened.append(find(*a, **k)) or opened[-1]
+    rows = arrivals()
+    run.on_batch(readings(spark, rows[:71]), 0)
+    assert not any(opened)
+    run.on_batch(readings(spark, rows[71:]), 1)
+    assert {n for found in opened for n in found} == {0}
+
+
 def test_the_index_is_merged_when_it_has_many_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("meterwise.streaming.landing.MERGED", 2)
     landed = LandedReadings(spark, str(tmp_path))
